@@ -1,0 +1,35 @@
+-- Cohort report: ten most common outcomes per exclusive cohort, as plain SQL
+-- over the table `conditions`. Used to cross-check the DataFrame plan.
+WITH profile AS (
+  SELECT patient,
+         MIN(start) FILTER (WHERE code = 840539006) AS index_date,
+         MAX(CAST(code IN (47200007, 72892002, 79586000) AS INT)) AS a,
+         MAX(CAST(code IN (195967001, 233678006) AS INT)) AS b,
+         MAX(CAST(code = 449868002 AS INT)) AS c
+  FROM conditions
+  WHERE patient IS NOT NULL
+  GROUP BY patient
+  HAVING BOOL_OR(code = 840539006) AND BOOL_OR(code NOT IN (840539006, 840544004))
+), members AS (
+  SELECT patient, index_date,
+         CASE 1 WHEN a THEN 'A' WHEN b THEN 'B' WHEN c THEN 'C' ELSE 'D' END AS cohort,
+         CASE 1 WHEN a THEN 'pregnancy' WHEN b THEN 'asthma' WHEN c THEN 'smoker' END AS cohort_name
+  FROM profile WHERE a + b + c <= 1
+), sizes AS (
+  SELECT cohort, COUNT(*) AS patients_in_cohort FROM members GROUP BY cohort
+), counts AS (
+  SELECT cohort, cohort_name, code AS symptom_code, description AS symptom_desc,
+         COUNT(DISTINCT patient) AS patients_with_symptom
+  FROM conditions JOIN members USING (patient)
+  WHERE code NOT IN (840539006, 840544004) AND start >= index_date
+  GROUP BY cohort, cohort_name, code, description
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY cohort ORDER BY patients_with_symptom DESC,
+                               symptom_desc ASC NULLS FIRST, symptom_code) AS row_num
+  FROM counts
+)
+SELECT cohort, cohort_name, symptom_code, symptom_desc, patients_in_cohort, patients_with_symptom,
+       CAST(patients_with_symptom AS DOUBLE) / patients_in_cohort AS percent_patients_with_symptom
+FROM ranked JOIN sizes USING (cohort)
+WHERE row_num <= 10
+ORDER BY cohort, row_num
