@@ -1,39 +1,50 @@
 """Where jobs keep their files.
 
-Jobs that write results, quarantines or streaming state put them under one
-shared folder so that every executor sees them. It is read from the session:
+Jobs that write results, quarantines, models or streaming state put them under
+one shared folder that every executor sees. It is read from the session:
 ``spark.cohortlab.outputDir`` if set, else the cluster's ``spark.checkpoint.dir``.
-Nothing here falls back to a machine-local temporary folder.
+Only a session running in local mode, where the driver's disk is the only
+disk, falls back to a fresh folder of its own, recorded in the session so all
+jobs of the session share it. On a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.cohortlab.outputDir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+def _conf(spark: SparkSession, key: str) -> str | None:
+    value = spark.conf.get(key, None)
+    if value:
+        return value
+    return spark.sparkContext.getConf().get(key, None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output and state."""
-    out = spark.conf.get(OUTPUT_DIR_KEY, None)
-    if out:
-        return out.rstrip("/")
-    ckpt = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY)
-    if ckpt:
-        return ckpt.rstrip("/")
-    raise RuntimeError(
-        f"set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a folder that all executors share"
-    )
+    for key in (OUTPUT_DIR_KEY, CHECKPOINT_DIR_KEY):
+        value = _conf(spark, key)
+        if value:
+            return value.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="cohortlab-")
+        spark.conf.set(OUTPUT_DIR_KEY, path)
+        return path
+    raise RuntimeError(f"set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a folder that all executors share")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder, e.g. ``output_path(spark, "reports", "cohort_report")``."""
+    """A path under the shared folder, e.g. ``output_path(spark, "cohort_report")``."""
     return "/".join([shared_dir(spark), *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder unless it already has a home."""
+    """Point ``SparkContext.checkpoint`` at the shared folder unless it already has one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
