@@ -27,37 +27,45 @@ def flag_names(spec: StudySpec) -> list[str]:
     return [flag_name(spec, i) for i in range(len(spec.cohorts))]
 
 
-def subject_profile(events: DataFrame, spec: StudySpec) -> DataFrame:
-    """One row per non-null subject with its study status.
-
-    Columns: ``patient, indexed, index_date, has_history, <one flag per
-    cohort>, cohort``. ``indexed``: some event has an index code.
-    ``index_date``: earliest non-null date of those events. ``has_history``:
-    indexed and some event has a non-null, non-excluded code. A flag is set
-    when some history event, at any date, has a code of that cohort's set.
-    ``cohort`` is NULL without history, the cohort's id for exactly one flag,
-    the residual id for none and NULL for two or more.
+def profile_partials(events: DataFrame, spec: StudySpec) -> DataFrame:
+    """Per non-null subject, the mergeable parts of its study status.
+
+    Columns: ``patient, indexed, index_date, any_history, <one flag per
+    cohort>``. Every column is an OR or a MIN over the subject's events, so
+    partials of disjoint (or even overlapping) batches of events merge with
+    ``merge_profile_partials`` into the partials of their union: merging is
+    associative, commutative and idempotent.
     """
     s, d, c = spec.subject_col, spec.date_col, spec.code_col
     dtype = _code_type(events, spec)
     idx = F.coalesce(is_index(events, spec), F.lit(False))
     hist = F.coalesce(is_history(events, spec), F.lit(False))
-    flags = flag_names(spec)
     aggs = [
         F.max(idx).alias("indexed"),
         F.min(F.when(idx, F.col(d))).alias("index_date"),
-        F.max(hist).alias("_any_history"),
+        F.max(hist).alias("any_history"),
     ]
-    for i, cohort in enumerate(spec.cohorts):
+    for name, cohort in zip(flag_names(spec), spec.cohorts):
         in_set = F.coalesce(code_in(F.col(c), cohort.codes, dtype), F.lit(False))
-        aggs.append(F.max(hist & in_set).alias(flags[i]))
-    prof = (
-        events.where(F.col(s).isNotNull())
-        .groupBy(F.col(s).alias("patient"))
-        .agg(*aggs)
-        .withColumn("has_history", F.col("indexed") & F.col("_any_history"))
+        aggs.append(F.max(hist & in_set).alias(name))
+    return events.where(F.col(s).isNotNull()).groupBy(F.col(s).alias("patient")).agg(*aggs)
+
+
+def merge_profile_partials(partials: DataFrame, spec: StudySpec) -> DataFrame:
+    """Combine several partial rows per subject into one."""
+    flags = flag_names(spec)
+    return partials.groupBy("patient").agg(
+        F.max("indexed").alias("indexed"),
+        F.min("index_date").alias("index_date"),
+        F.max("any_history").alias("any_history"),
+        *[F.max(f).alias(f) for f in flags],
     )
-    prof = prof.select(
+
+
+def finish_profile(partials: DataFrame, spec: StudySpec) -> DataFrame:
+    """Study status from merged partials: history needs an index event, flags need history."""
+    flags = flag_names(spec)
+    prof = partials.withColumn("has_history", F.col("indexed") & F.col("any_history")).select(
         "patient",
         "indexed",
         "index_date",
@@ -67,6 +75,20 @@ def subject_profile(events: DataFrame, spec: StudySpec) -> DataFrame:
     return prof.withColumn("cohort", F.when(F.col("has_history"), cohort_of_flags(spec)))
 
 
+def subject_profile(events: DataFrame, spec: StudySpec) -> DataFrame:
+    """One row per non-null subject with its study status.
+
+    Columns: ``patient, indexed, index_date, has_history, <one flag per
+    cohort>, cohort``. ``indexed``: some event has an index code.
+    ``index_date``: earliest non-null date of those events. ``has_history``:
+    indexed and some event has a non-null, non-excluded code. A flag is set
+    when some history event, at any date, has a code of that cohort's set.
+    ``cohort`` is NULL without history, the cohort's id for exactly one flag,
+    the residual id for none and NULL for two or more.
+    """
+    return finish_profile(profile_partials(events, spec), spec)
+
+
 def flag_count(spec: StudySpec) -> Column:
     return reduce(lambda a, b: a + b, [F.col(f).cast("int") for f in flag_names(spec)], F.lit(0))
 
