@@ -18,8 +18,10 @@ def lower_trim(col: Column) -> Column:
 
 
 def squash_spaces(col: Column) -> Column:
-    """Trimmed, lower-cased text with inner runs of white space collapsed to one space."""
-    return F.lower(F.regexp_replace(F.trim(col), r"\s+", " "))
+    """Lower-cased text with runs of white space (Unicode, so no-break spaces too)
+    collapsed to one space and removed at both ends."""
+    one_space = F.regexp_replace(col, r"(?U)\s+", " ")
+    return F.lower(F.regexp_replace(one_space, r"^ | $", ""))
 
 
 def same_label(a: Column, b: Column) -> Column:

@@ -1,16 +1,10 @@
-"""Plain-SQL statements of what some queries compute, used to cross-check the DataFrame plans.
-
-Each ``<name>.sql`` file here runs over the tables registered as views under
-their own names (``conditions``, ``patients``, ...).
-"""
+"""Plain-SQL statements of what the queries compute, used to cross-check the DataFrame plans."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_HERE = Path(__file__).parent
+from cohortlab.plans.sql.oracle import ORACLES
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to SQL text for every ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Query name to DuckDB SQL over the tables registered as views under their names."""
+    return dict(ORACLES)
