@@ -50,16 +50,24 @@ def write_tsv(df: DataFrame, path: str) -> None:
     )
 
 
+# Stand-in for NULL while parsing reports back: a control character no report holds.
+NULL_MARKER = "\u0000"
+
+
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_tsv`` back with its schema.
 
-    An empty field reads as NULL and a quoted empty field as the empty string.
+    An empty field reads as NULL and a quoted empty field (``""``) as the
+    empty string: the parser reports unquoted empty fields as ``nullValue``,
+    so a marker that never occurs in text keeps the two apart.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", "\t")
         .option("escape", "\\")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .csv(path)
     )
 
