@@ -563,6 +563,199 @@ SELECT code, COUNT(*) AS rows, COUNT(DISTINCT patient)::DOUBLE AS approx_subject
 FROM conditions WHERE code IS NOT NULL GROUP BY code
 """
 
+_PARSED_OBSERVATIONS = """
+obs_parsed AS (
+  SELECT *, CASE WHEN lower(units) = 'degf' THEN (v - 32) * 5 / 9 ELSE v END AS value_num
+  FROM (
+    SELECT *, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                        AND isfinite(TRY_CAST(t AS DOUBLE)) THEN TRY_CAST(t AS DOUBLE) END AS v
+    FROM (SELECT *, regexp_replace(TRIM(value), '^([^,]*),([^,]*)$', '\\1.\\2') AS t FROM observations)
+  )
+), member_obs AS (
+  SELECT o.*, m.cohort FROM obs_parsed o JOIN members m ON o.patient = m.patient
+  WHERE CAST(o.date AS DATE) BETWEEN m.index_date AND m.index_date + INTERVAL 30 DAY
+)"""
+
+OBSERVATION_VALUES = "WITH" + _PARSED_OBSERVATIONS.split("), member_obs")[0] + """)
+SELECT date, patient, encounter, code, value, value_num,
+       CASE WHEN lower(units) = 'degf' THEN 'Cel' ELSE units END AS units, value_num IS NOT NULL AS usable
+FROM obs_parsed WHERE type = 'numeric'
+"""
+
+COHORT_VITALS = _study(
+    """
+SELECT cohort, code, COUNT(DISTINCT patient) AS subjects, COUNT(*) AS measurements,
+       AVG(value_num) AS mean_value, MIN(value_num) AS min_value, MAX(value_num) AS max_value
+FROM member_obs WHERE code IN ('VS-0101', 'VS-0102', 'VS-0103', 'VS-0104') AND value_num IS NOT NULL
+GROUP BY cohort, code
+""",
+    _PARSED_OBSERVATIONS,
+)
+
+LOWEST_OXYGEN = _study(
+    """
+SELECT patient, cohort, MIN(value_num) AS lowest_value,
+       MIN(date) FILTER (WHERE value_num = low) AS measured_at, COUNT(*) AS readings
+FROM (SELECT *, MIN(value_num) OVER (PARTITION BY patient) AS low FROM member_obs
+      WHERE code = 'VS-0102' AND value_num IS NOT NULL)
+GROUP BY patient, cohort
+""",
+    _PARSED_OBSERVATIONS,
+)
+
+SMOKER_STATUS_AGREEMENT = _study(
+    """
+SELECT f.smoker, COALESCE(TRIM(l.value), 'none') AS status, COUNT(*) AS subjects
+FROM (SELECT patient, smoker FROM labelled WHERE has_history) f
+LEFT JOIN (
+  SELECT patient, value FROM (
+    SELECT patient, value, ROW_NUMBER() OVER (PARTITION BY patient ORDER BY date DESC, value DESC) AS rn
+    FROM observations WHERE code = 'SH-0301' AND value IS NOT NULL
+  ) WHERE rn = 1
+) l ON l.patient = f.patient
+GROUP BY ALL
+"""
+)
+
+_STAYS = HOSPITAL_STAYS.strip()
+
+READMISSIONS = _study(
+    """
+SELECT s.cohort, s.patients_in_cohort AS members,
+       COUNT(DISTINCT e.patient) AS admitted,
+       COUNT(DISTINCT e.patient) FILTER (WHERE e.readmit) AS readmitted,
+       CASE WHEN COUNT(DISTINCT e.patient) = 0 THEN NULL
+            ELSE (COUNT(DISTINCT e.patient) FILTER (WHERE e.readmit))::DOUBLE / COUNT(DISTINCT e.patient) END
+         AS readmission_fraction
+FROM sizes s LEFT JOIN (
+  SELECT st.patient, m.cohort,
+         EXISTS (SELECT 1 FROM stays o WHERE o.patient = st.patient AND o.stay_start > st.stay_stop
+                 AND epoch(o.stay_start) - epoch(st.stay_stop) <= 30 * 86400) AS readmit
+  FROM stays st JOIN members m ON st.patient = m.patient
+  WHERE CAST(st.stay_start AS DATE) >= m.index_date
+) e ON e.cohort = s.cohort
+GROUP BY s.cohort, s.patients_in_cohort
+""",
+    "stays AS (" + _STAYS + ")",
+)
+
+HOSPITAL_CENSUS = """
+WITH e AS (
+  SELECT patient, LOWER(TRIM(encounterclass)) = 'icu' AS icu, CAST(start AS DATE) AS d0, CAST(stop AS DATE) AS d1
+  FROM encounters
+  WHERE LOWER(TRIM(encounterclass)) IN ('inpatient', 'icu') AND stop IS NOT NULL AND start IS NOT NULL AND stop >= start
+), days AS (
+  SELECT CAST(x AS DATE) AS day FROM (SELECT MIN(d0) lo, MAX(d1) hi FROM e), generate_series(lo, hi, INTERVAL 1 DAY) g(x)
+)
+SELECT day, COUNT(DISTINCT e.patient) AS in_hospital, COUNT(DISTINCT e.patient) FILTER (WHERE e.icu) AS in_icu
+FROM days LEFT JOIN e ON days.day BETWEEN e.d0 AND e.d1
+GROUP BY day
+"""
+
+SURVIVAL_CURVE = _study(
+    """
+SELECT cohort, day::INT AS day, at_risk, deaths,
+       PRODUCT(1 - deaths::DOUBLE / at_risk) OVER (PARTITION BY cohort ORDER BY day ROWS UNBOUNDED PRECEDING) AS survival
+FROM (
+  SELECT e.cohort, e.day, e.deaths, (SELECT COUNT(*) FROM tt WHERE tt.cohort = e.cohort AND tt.t >= e.day) AS at_risk
+  FROM (SELECT cohort, t AS day, COUNT(*) FILTER (WHERE dies) AS deaths FROM tt GROUP BY cohort, t) e
+  WHERE e.deaths > 0
+)
+""",
+    REGISTER_CTES
+    + """, tt AS (
+  SELECT m.cohort,
+         CASE WHEN r.deathdate <= DATE '2021-04-30' THEN datediff('day', m.index_date, r.deathdate)
+              ELSE datediff('day', m.index_date, DATE '2021-04-30') END AS t,
+         COALESCE(r.deathdate <= DATE '2021-04-30', false) AS dies
+  FROM members m LEFT JOIN reg r ON r.patient = m.patient
+  WHERE m.index_date IS NOT NULL AND (r.deathdate IS NULL OR r.deathdate >= m.index_date)
+)""",
+)
+
+
+def _stratified(stratum_sql: str, name: str, extra: str = "") -> str:
+    return _study(
+        f"""
+SELECT {name}, cohort, cohort_name, symptom_code, symptom_desc, patients_in_cohort, patients_with_symptom,
+       patients_with_symptom::DOUBLE / patients_in_cohort AS percent_patients_with_symptom
+FROM (
+  SELECT c.*, z.n AS patients_in_cohort,
+         ROW_NUMBER() OVER (PARTITION BY c.{name}, c.cohort ORDER BY c.patients_with_symptom DESC,
+                            c.symptom_desc ASC NULLS FIRST, c.symptom_code) AS rn
+  FROM (
+    SELECT st.{name}, st.cohort, st.cohort_name, o.code AS symptom_code, o.description AS symptom_desc,
+           COUNT(DISTINCT o.patient) AS patients_with_symptom
+    FROM conditions o JOIN strat st ON o.patient = st.patient
+    WHERE o.code NOT IN (840539006, 840544004) AND o.start >= st.index_date
+    GROUP BY ALL
+  ) c JOIN (SELECT {name}, cohort, COUNT(*) AS n FROM strat GROUP BY ALL) z
+    ON c.{name} IS NOT DISTINCT FROM z.{name} AND c.cohort = z.cohort
+) WHERE rn <= 10
+""",
+        (extra + ", " if extra else "") + f"strat AS (SELECT m.*, {stratum_sql} AS {name} FROM members m"
+        + (" LEFT JOIN reg r ON r.patient = m.patient" if extra else "")
+        + ")",
+    )
+
+
+COHORT_REPORT_BY_QUARTER = _stratified(
+    "CASE WHEN m.index_date IS NOT NULL THEN strftime(m.index_date, '%Y') || '-Q' || quarter(m.index_date) END",
+    "quarter",
+)
+
+COHORT_REPORT_BY_GENDER = _stratified("r.gender", "gender", REGISTER_CTES.strip())
+
+OUTCOME_PAIRS = _study(
+    """
+SELECT cohort, code_a, code_b, subjects, subjects::DOUBLE / size AS fraction FROM (
+  SELECT p.*, s.patients_in_cohort AS size,
+         ROW_NUMBER() OVER (PARTITION BY p.cohort ORDER BY p.subjects DESC, p.code_a, p.code_b) AS rn
+  FROM (
+    SELECT a.cohort, a.symptom_code AS code_a, b.symptom_code AS code_b, COUNT(*) AS subjects
+    FROM mc a JOIN mc b ON a.patient = b.patient AND a.cohort = b.cohort AND a.symptom_code < b.symptom_code
+    GROUP BY ALL
+  ) p JOIN sizes s ON s.cohort = p.cohort
+) WHERE rn <= 20
+""",
+    "mc AS (SELECT DISTINCT patient, cohort, symptom_code FROM outcomes)",
+)
+
+# Statistic columns of the significance tests (their p-values need distribution
+# functions, which the tests check separately).
+CHI_SQUARE_STATISTIC = _study(
+    """
+SELECT k.symptom_code, SUM(k.h) AS subjects,
+       SUM((k.h - k.eh) * (k.h - k.eh) / k.eh
+           + CASE WHEN k.en > 0 THEN ((k.s - k.h) - k.en) * ((k.s - k.h) - k.en) / k.en ELSE 0 END) AS statistic,
+       (SELECT COUNT(*) FROM sizes) - 1 AS df
+FROM (
+  SELECT codes.symptom_code, sz.patients_in_cohort AS s, COALESCE(cc.h, 0) AS h,
+         sz.patients_in_cohort::DOUBLE * tot.h / tot.n AS eh,
+         sz.patients_in_cohort::DOUBLE * (tot.n - tot.h) / tot.n AS en
+  FROM (SELECT DISTINCT symptom_code FROM outcomes) codes
+  CROSS JOIN sizes sz
+  LEFT JOIN (SELECT cohort, symptom_code, COUNT(DISTINCT patient) AS h FROM outcomes GROUP BY ALL) cc
+    ON cc.cohort = sz.cohort AND cc.symptom_code = codes.symptom_code
+  JOIN (SELECT o.symptom_code, COUNT(DISTINCT o.patient) AS h, (SELECT SUM(patients_in_cohort) FROM sizes) AS n
+        FROM outcomes o GROUP BY o.symptom_code) tot ON tot.symptom_code = codes.symptom_code
+) k
+GROUP BY k.symptom_code
+"""
+)
+
+ANOVA_SUMS = _study(
+    """
+SELECT COUNT(DISTINCT cohort)::INT AS groups, COUNT(*) AS subjects,
+       SUM(POWER(gm - mean_all, 2)) AS between_ss, SUM(POWER(y - gm, 2)) AS within_ss
+FROM (
+  SELECT y, cohort, AVG(y) OVER (PARTITION BY cohort) AS gm, AVG(y) OVER () AS mean_all
+  FROM (SELECT m.patient, m.cohort, COUNT(DISTINCT o.symptom_code)::DOUBLE AS y
+        FROM members m LEFT JOIN outcomes o ON o.patient = m.patient GROUP BY m.patient, m.cohort)
+)
+"""
+)
+
 ORACLES = {
     "cohort_report": COHORT_REPORT,
     "custom_cohort_report": COHORT_REPORT,
@@ -612,4 +805,14 @@ ORACLES = {
     "orphan_encounter_refs": ORPHAN_ENCOUNTER_REFS,
     "medication_reason_check": MEDICATION_REASON_CHECK,
     "condition_date_anomalies": CONDITION_DATE_ANOMALIES,
+    "observation_values": OBSERVATION_VALUES,
+    "cohort_vitals": COHORT_VITALS,
+    "lowest_oxygen": LOWEST_OXYGEN,
+    "smoker_status_agreement": SMOKER_STATUS_AGREEMENT,
+    "readmissions": READMISSIONS,
+    "hospital_census": HOSPITAL_CENSUS,
+    "survival_curve": SURVIVAL_CURVE,
+    "cohort_report_by_quarter": COHORT_REPORT_BY_QUARTER,
+    "cohort_report_by_gender": COHORT_REPORT_BY_GENDER,
+    "outcome_pairs": OUTCOME_PAIRS,
 }
