@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.events import is_history
+from cohortlab.operators.ranking import global_row_number
 from cohortlab.spec import StudySpec
 
 REPORT_COLUMNS = [
@@ -114,9 +115,15 @@ def fraction(num: str, den: str) -> Column:
     return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
 
 
-def rank_outcomes(counts: DataFrame) -> DataFrame:
-    """Every outcome row numbered within its cohort, with the outcome fraction."""
-    ranked = with_rank(counts, ["cohort"], "patients_with_symptom", "symptom_desc", "symptom_code")
+def rank_outcomes(counts: DataFrame, max_cohorts: int | None = None) -> DataFrame:
+    """Every outcome row numbered within its cohort, with the outcome fraction.
+
+    All rows are numbered (no per-group limit bounds the work), and a study
+    has only a handful of cohorts, so the numbers come from a range-sorted
+    spread over many tasks rather than one window task per cohort.
+    """
+    order = ranking_order("patients_with_symptom", "symptom_desc", "symptom_code")
+    ranked = global_row_number(counts, ["cohort"], order, max_groups=max_cohorts)
     return ranked.select(
         *REPORT_COLUMNS[:-1],
         fraction("patients_with_symptom", "patients_in_cohort").alias("percent_patients_with_symptom"),

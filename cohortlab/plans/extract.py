@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.plans.study import CohortStudy, write_report
+from cohortlab.plans.study import CohortStudy, run_report
 from cohortlab.session import output_path
 from cohortlab.sources import extract, files, tables
 
@@ -53,6 +53,4 @@ def cohort_report_from_extract(spark: SparkSession, folder: str, output: str | N
     """
     base = output or output_path(spark, "cohort_report_from_extract")
     rows, _ = ingest(spark, tables.condition_lines(spark, folder), base)
-    report = CohortStudy(rows).report
-    write_report(report, f"{base}/report")
-    return report
+    return run_report(CohortStudy(rows), f"{base}/report")

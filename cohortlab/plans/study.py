@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import cohorts as C
 from cohortlab.operators import events as E
 from cohortlab.operators import outcomes as O
-from cohortlab.session import output_path
+from cohortlab.session import ensure_checkpoint_dir, output_path
 from cohortlab.sources import files, tables
 from cohortlab.spec import COVID_STUDY, StudySpec
 
@@ -83,7 +83,7 @@ class CohortStudy:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return O.rank_outcomes(self.counts)
+        return O.rank_outcomes(self.counts, len(self.spec.cohort_ids))
 
     @cached_property
     def top(self) -> DataFrame:
@@ -116,8 +116,24 @@ def cohort_report(spark: SparkSession, folder: str, output: str | None = None) -
     Writes the report as one headed tab-separated file (ordered by cohort,
     then rank) to ``output``, replacing earlier output, and returns the rows.
     """
-    report = study_of(spark, folder).report
-    write_report(report, output or output_path(spark, "cohort_report"))
+    return run_report(study_of(spark, folder), output or output_path(spark, "cohort_report"))
+
+
+def run_report(study: CohortStudy, path: str) -> DataFrame:
+    """Compute the report once, write it to ``path`` and return it.
+
+    The per-subject profile feeds both the members and the cohort sizes, so
+    it is persisted while the report is computed; the report itself (at most
+    k rows per cohort) is checkpointed to the shared checkpoint folder, so
+    the write and the returned frame read it instead of recomputing the study.
+    """
+    ensure_checkpoint_dir(study.events.sparkSession)
+    study.persist_profile()
+    try:
+        report = study.report.checkpoint(eager=True)
+    finally:
+        study.unpersist()
+    write_report(report, path)
     return report
 
 
