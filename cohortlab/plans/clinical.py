@@ -226,8 +226,13 @@ def readmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort, members readmitted within 30 days of leaving a stay that began on or after the index date."""
     study = study_of(spark, folder)
     stays = hospital_stay_rows(spark, folder)
-    w = Window.partitionBy("patient").orderBy("stay_start", "stay_no")
-    stays = stays.withColumn("next_start", F.lead("stay_start").over(w))
+    # Stays are numbered in start order, so the next stay is stay_no + 1. An
+    # equi-join on (patient, stay_no) spreads one subject's stays over many
+    # tasks, where a window over the subject would sort them all in one.
+    following = stays.select(
+        "patient", (F.col("stay_no") - 1).alias("stay_no"), F.col("stay_start").alias("next_start")
+    )
+    stays = stays.join(following, on=["patient", "stay_no"], how="left")
     m = study.members.where(F.col("index_date").isNotNull())
     eligible = stays.join(m, on="patient").where(dates.day_of(F.col("stay_start")) >= F.col("index_date"))
     gap = dates.seconds_between(F.col("next_start"), F.col("stay_stop"))
