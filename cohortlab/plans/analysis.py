@@ -19,6 +19,7 @@ from cohortlab.operators.events import is_history
 from cohortlab.plans.clinical import _register, _sizes
 from cohortlab.plans.study import CohortStudy, study_of
 from cohortlab.sources import tables
+from cohortlab.spec import EXTRACT_END_DATE
 
 
 # ---------------------------------------------------------------------------
@@ -68,6 +69,21 @@ def cohort_report_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     return stratified_report(study_g, F.col("_gender"), "gender")
 
 
+def cohort_report_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort report computed separately within each ten-year band of age at the index date.
+
+    Shows whether the outcome profile of a cohort shifts with age. The band
+    is the whole years from birth to the index date, rounded down to a
+    multiple of ten; members missing from the register form a NULL band.
+    """
+    study = study_of(spark, folder)
+    reg = _register(spark, folder).select("patient", F.col("birthdate").alias("_birthdate"))
+    study_a = CohortStudy(study.events, study.spec)
+    study_a.__dict__["members"] = study.members.join(reg, on="patient", how="left")
+    band = dates.ten_year_band(dates.age_years(F.col("_birthdate"), F.col("index_date")))
+    return stratified_report(study_a, band, "age_band")
+
+
 def cohort_report_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """The report with outcomes grouped by code alone and labelled from the code vocabulary."""
     study = study_of(spark, folder)
@@ -185,6 +201,104 @@ def outcome_timeline(spark: SparkSession, folder: str, horizon: int = 30) -> Dat
     )
 
 
+def _follow_up(spark: SparkSession, folder: str, study: CohortStudy, extract_end: str) -> DataFrame:
+    """Per member: the last day of follow-up and the days followed, index day included.
+
+    Follow-up ends at death or on the extract's end date, whichever comes
+    first; a member who died before the index date is followed for 0 days.
+    """
+    reg = _register(spark, folder).select("patient", "deathdate")
+    m = study.members.where(F.col("index_date").isNotNull()).join(reg, on="patient", how="left")
+    last = F.to_date(F.lit(extract_end))
+    end = F.when(F.col("deathdate") < last, F.col("deathdate")).otherwise(last)
+    return m.select(
+        "patient",
+        "cohort",
+        end.alias("follow_up_end"),
+        F.greatest(F.datediff(end, F.col("index_date")) + F.lit(1), F.lit(0)).cast("long").alias("follow_up_days"),
+    )
+
+
+def outcome_incidence_rate(spark: SparkSession, folder: str, extract_end: str = EXTRACT_END_DATE) -> DataFrame:
+    """New outcome cases per 1,000 member-days of follow-up, per cohort and outcome code.
+
+    Cohorts with different follow-up lengths are comparable on this scale. A
+    case is a member whose first onset of the code falls within their
+    follow-up (from the index date through death or the extract's end date,
+    the same censoring day as the survival curve); the member-days are the
+    cohort's total follow-up.
+    """
+    study = study_of(spark, folder)
+    follow = _follow_up(spark, folder, study, extract_end)
+    days = follow.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("follow_up_days").alias("member_days")
+    )
+    onsets = _first_onsets(study).join(follow.select("patient", "cohort", "follow_up_end"), on=["patient", "cohort"])
+    cases = (
+        onsets.where(F.col("first_day") <= F.col("follow_up_end"))
+        .groupBy("cohort", "symptom_code")
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )
+    return (
+        cases.join(F.broadcast(days), on="cohort")
+        .join(_sizes(study).select("cohort", "cohort_name"), on="cohort")
+        .select(
+            "cohort",
+            "cohort_name",
+            "symptom_code",
+            "members",
+            "member_days",
+            "cases",
+            F.try_divide(F.col("cases") * F.lit(1000.0), F.col("member_days").cast("double")).alias(
+                "rate_per_1000_member_days"
+            ),
+        )
+    )
+
+
+def medication_after_outcome(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Per cohort and outcome code: the share of members with the outcome who
+    start a medication from its first onset through ``days`` days after it.
+
+    Each first onset is expanded into its ``days + 1`` candidate days and
+    equi-joined on (subject, day) with the distinct medication start days of
+    each subject. Every onset meets at most ``days + 1`` rows, so no subject's
+    outcomes are paired with all of its medications, and the join key spreads
+    a subject with a huge record over many tasks.
+    """
+    study = study_of(spark, folder)
+    onsets = _first_onsets(study).select("patient", "cohort", "symptom_code", "first_day")
+    med_days = (
+        tables.read_table(spark, folder, "medications", ["patient", "start"])
+        .where(F.col("patient").isNotNull() & F.col("start").isNotNull())
+        .select("patient", dates.day_of(F.col("start")).alias("day"))
+        .distinct()
+    )
+    candidates = onsets.select(
+        "patient",
+        "cohort",
+        "symptom_code",
+        F.explode(F.sequence(F.col("first_day"), F.date_add(F.col("first_day"), days))).alias("day"),
+    )
+    started = (
+        candidates.join(med_days, on=["patient", "day"], how="left_semi")
+        .groupBy("cohort", "symptom_code")
+        .agg(F.count_distinct("patient").alias("members_starting_medication"))
+    )
+    with_outcome = onsets.groupBy("cohort", "symptom_code").agg(F.count(F.lit(1)).alias("members_with_outcome"))
+    counted = with_outcome.join(started, on=["cohort", "symptom_code"], how="left").withColumn(
+        "members_starting_medication", F.coalesce("members_starting_medication", F.lit(0))
+    )
+    return counted.join(_sizes(study).select("cohort", "cohort_name"), on="cohort").select(
+        "cohort",
+        "cohort_name",
+        "symptom_code",
+        "members_with_outcome",
+        "members_starting_medication",
+        O.fraction("members_starting_medication", "members_with_outcome").alias("share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Comparing cohorts
 # ---------------------------------------------------------------------------

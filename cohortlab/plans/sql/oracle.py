@@ -706,6 +706,65 @@ COHORT_REPORT_BY_QUARTER = _stratified(
 
 COHORT_REPORT_BY_GENDER = _stratified("r.gender", "gender", REGISTER_CTES.strip())
 
+COHORT_REPORT_BY_AGE_BAND = _stratified(
+    """CAST(FLOOR((year(m.index_date) - year(r.birthdate)
+             - CASE WHEN month(m.index_date) < month(r.birthdate)
+                     OR (month(m.index_date) = month(r.birthdate) AND day(m.index_date) < day(r.birthdate))
+                    THEN 1 ELSE 0 END) / 10) * 10 AS INT)""",
+    "age_band",
+    REGISTER_CTES.strip(),
+)
+
+# Follow-up from the index date through death or the extract's end date, whichever is first.
+_FOLLOW_UP = """
+follow AS (
+  SELECT m.patient, m.cohort, m.cohort_name, m.index_date,
+         CASE WHEN r.deathdate < DATE '2021-04-30' THEN r.deathdate ELSE DATE '2021-04-30' END AS fend
+  FROM members m LEFT JOIN reg r ON r.patient = m.patient
+  WHERE m.index_date IS NOT NULL
+), fdays AS (
+  SELECT *, GREATEST(datediff('day', index_date, fend) + 1, 0) AS fdays FROM follow
+), firsts AS (
+  SELECT patient, cohort, cohort_name, symptom_code, MIN(condition_start_date) AS first_day
+  FROM outcomes GROUP BY ALL
+)"""
+
+OUTCOME_INCIDENCE_RATE = _study(
+    """
+SELECT c.cohort, c.cohort_name, c.symptom_code, t.members, t.member_days, c.cases,
+       CAST(c.cases AS DOUBLE) * 1000 / NULLIF(t.member_days, 0) AS rate_per_1000_member_days
+FROM (
+  SELECT o.cohort, o.cohort_name, o.symptom_code, COUNT(*) AS cases
+  FROM firsts o JOIN fdays f ON o.patient = f.patient AND o.cohort = f.cohort
+  WHERE o.first_day <= f.fend
+  GROUP BY ALL
+) c JOIN (SELECT cohort, COUNT(*) AS members, SUM(fdays) AS member_days FROM fdays GROUP BY cohort) t
+  ON c.cohort = t.cohort
+""",
+    REGISTER_CTES.strip() + "," + _FOLLOW_UP,
+)
+
+MEDICATION_AFTER_OUTCOME = _study(
+    """
+SELECT f.cohort, f.cohort_name, f.symptom_code, COUNT(*) AS members_with_outcome,
+       COUNT(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM medications d
+         WHERE d.patient = f.patient
+           AND CAST(d.start AS DATE) BETWEEN f.first_day AND CAST(f.first_day + INTERVAL 7 DAY AS DATE)
+       )) AS members_starting_medication,
+       (COUNT(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM medications d
+         WHERE d.patient = f.patient
+           AND CAST(d.start AS DATE) BETWEEN f.first_day AND CAST(f.first_day + INTERVAL 7 DAY AS DATE)
+       )))::DOUBLE / COUNT(*) AS share
+FROM (
+  SELECT patient, cohort, cohort_name, symptom_code, MIN(condition_start_date) AS first_day
+  FROM outcomes GROUP BY ALL
+) f
+GROUP BY f.cohort, f.cohort_name, f.symptom_code
+""",
+)
+
 OUTCOME_PAIRS = _study(
     """
 SELECT cohort, code_a, code_b, subjects, subjects::DOUBLE / size AS fraction FROM (
@@ -814,5 +873,8 @@ ORACLES = {
     "survival_curve": SURVIVAL_CURVE,
     "cohort_report_by_quarter": COHORT_REPORT_BY_QUARTER,
     "cohort_report_by_gender": COHORT_REPORT_BY_GENDER,
+    "cohort_report_by_age_band": COHORT_REPORT_BY_AGE_BAND,
+    "outcome_incidence_rate": OUTCOME_INCIDENCE_RATE,
+    "medication_after_outcome": MEDICATION_AFTER_OUTCOME,
     "outcome_pairs": OUTCOME_PAIRS,
 }

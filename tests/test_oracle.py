@@ -66,6 +66,9 @@ QUERIES = {
     "survival_curve": clinical.survival_curve,
     "cohort_report_by_quarter": analysis.cohort_report_by_quarter,
     "cohort_report_by_gender": analysis.cohort_report_by_gender,
+    "cohort_report_by_age_band": analysis.cohort_report_by_age_band,
+    "outcome_incidence_rate": analysis.outcome_incidence_rate,
+    "medication_after_outcome": analysis.medication_after_outcome,
     "outcome_pairs": analysis.outcome_pairs,
 }
 
