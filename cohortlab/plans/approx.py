@@ -22,8 +22,10 @@ from cohortlab.plans.study import CohortStudy, study_of
 from cohortlab.sources import tables
 from cohortlab.spec import COVID_STUDY
 
-# Relative standard deviation requested from HyperLogLog++ (0.5 %).
-DISTINCT_RSD = 0.005
+# Relative standard deviation requested from HyperLogLog++ (1 %): 2^14 registers
+# (about 13 KB of state per group and task), so a 5 % error is about six standard
+# deviations. Finer settings quadruple the state per halving of the error.
+DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 # Items tracked by the frequent-items summary of approx_top_k.
