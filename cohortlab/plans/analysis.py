@@ -18,6 +18,7 @@ from cohortlab.operators import outcomes as O
 from cohortlab.operators.events import is_history
 from cohortlab.plans.clinical import _register, _sizes
 from cohortlab.plans.study import CohortStudy, study_of
+from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.sources import tables
 from cohortlab.spec import EXTRACT_END_DATE
 
@@ -405,9 +406,14 @@ def outcome_pairs(spark: SparkSession, folder: str, k: int = 20, seed_codes: int
     pairs among each cohort's ``seed_codes`` most frequent codes give a lower
     bound T on the k-th best pair count; a pair can only reach T if both of
     its codes have at least T members, so only such codes are paired.
+
+    The distinct (member, cohort, code) rows feed four steps; they are
+    checkpointed once to the shared checkpoint folder so the conditions are
+    scanned for them once, not once per step.
     """
     study = study_of(spark, folder)
-    mc = study.member_outcome_codes()
+    ensure_checkpoint_dir(spark)
+    mc = study.member_outcome_codes().checkpoint(eager=True)
     code_n = mc.groupBy("cohort", "symptom_code").agg(F.count(F.lit(1)).alias("n"))
     seeds = O.top_k(
         code_n.withColumn("_d", F.lit(None).cast("string")), ["cohort"], "n", "_d", "symptom_code", seed_codes
