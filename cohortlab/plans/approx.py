@@ -93,6 +93,8 @@ def approx_top_outcomes(spark: SparkSession, folder: str, k: int | None = None)
 # ---------------------------------------------------------------------------
 
 HASH_BUCKETS = 1 << 16
+# Most groups whose cut-off rows (one per group) are broadcast to the sampled rows.
+BROADCAST_GROUPS = 100_000
 
 
 def subject_hash(subject: Column, seed: int) -> Column:
@@ -105,13 +107,17 @@ def in_sample(subject: Column, fraction: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), subject), F.lit(1_000_000)) < F.lit(int(round(fraction * 1_000_000)))
 
 
-def exact_sample_per_group(df: DataFrame, group: str, key: Column, quota: Column) -> DataFrame:
+def exact_sample_per_group(
+    df: DataFrame, group: str, key: Column, quota: Column, max_groups: int | None = None
+) -> DataFrame:
     """Rows with the ``quota`` smallest ``key`` values of each group, exactly.
 
     A group may be huge, so rows are never ranked within a whole group:
     keys are first counted in 65536 buckets per group (a small aggregate),
     which fixes the bucket holding each group's cut-off; only the rows of that
-    one bucket are ranked, and every row of a lower bucket is taken.
+    one bucket are ranked, and every row of a lower bucket is taken. The
+    cut-off table has one row per group; it is broadcast only when the caller
+    bounds the number of groups, otherwise Spark picks the join by its size.
     """
     rows = df.withColumn("_key", key).withColumn("_bucket", F.shiftright(F.col("_key"), 46)).withColumn("_quota", quota)
     hist = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.first("_quota").alias("_quota"))
@@ -120,7 +126,9 @@ def exact_sample_per_group(df: DataFrame, group: str, key: Column, quota: Column
     cut = hist.where((F.col("_before") < F.col("_quota")) & (F.col("_upto") >= F.col("_quota"))).select(
         group, F.col("_bucket").alias("_cut"), (F.col("_quota") - F.col("_before")).alias("_need")
     )
-    tagged = rows.join(F.broadcast(cut), on=group, how="inner")
+    if max_groups is not None and max_groups <= BROADCAST_GROUPS:
+        cut = F.broadcast(cut)
+    tagged = rows.join(cut, on=group, how="inner")
     full = tagged.where(F.col("_bucket") < F.col("_cut"))
     edge = tagged.where(F.col("_bucket") == F.col("_cut"))
     rank = Window.partitionBy(group, "_bucket").orderBy("_key")
@@ -138,7 +146,9 @@ def sample_members(spark: SparkSession, folder: str, fraction: float = 0.1, seed
     study = study_of(spark, folder)
     sized = study.members.join(_sizes(study).select("cohort", "patients_in_cohort"), on="cohort")
     quota = F.ceil(F.col("patients_in_cohort") * F.lit(fraction) - F.lit(1e-9)).cast("long")
-    picked = exact_sample_per_group(sized, "cohort", subject_hash(F.col("patient"), seed), quota)
+    picked = exact_sample_per_group(
+        sized, "cohort", subject_hash(F.col("patient"), seed), quota, max_groups=len(study.spec.cohort_ids)
+    )
     return picked.select("patient", "cohort")
 
 
