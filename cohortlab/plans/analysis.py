@@ -207,19 +207,57 @@ def _follow_up(spark: SparkSession, folder: str, study: CohortStudy, extract_end
 
     Follow-up ends at death or on the extract's end date, whichever comes
     first; a member who died before the index date is followed for 0 days.
+    The birth date is kept for age strata (NULL for members missing from the
+    register).
     """
-    reg = _register(spark, folder).select("patient", "deathdate")
+    reg = _register(spark, folder).select("patient", "birthdate", "deathdate")
     m = study.members.where(F.col("index_date").isNotNull()).join(reg, on="patient", how="left")
     last = F.to_date(F.lit(extract_end))
     end = F.when(F.col("deathdate") < last, F.col("deathdate")).otherwise(last)
     return m.select(
         "patient",
         "cohort",
+        "index_date",
+        "birthdate",
         end.alias("follow_up_end"),
         F.greatest(F.datediff(end, F.col("index_date")) + F.lit(1), F.lit(0)).cast("long").alias("follow_up_days"),
     )
 
 
+def incidence_rates(study: CohortStudy, follow: DataFrame, strata: list[str]) -> DataFrame:
+    """Cases, member-days and the rate per 1,000 member-days per stratum, cohort and code.
+
+    ``follow`` has one row per member with ``follow_up_end``,
+    ``follow_up_days`` and the ``strata`` columns (a NULL stratum is a
+    value). A case is a member whose first onset of the code falls within
+    their follow-up. The member-day totals have one row per stratum and
+    cohort; they are joined by value, NULL matching NULL.
+    """
+    keys = [*strata, "cohort"]
+    days = follow.groupBy(*keys).agg(F.count(F.lit(1)).alias("members"), F.sum("follow_up_days").alias("member_days"))
+    onsets = _first_onsets(study).join(follow.select("patient", *keys, "follow_up_end"), on=["patient", "cohort"])
+    cases = (
+        onsets.where(F.col("first_day") <= F.col("follow_up_end"))
+        .groupBy(*keys, "symptom_code")
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )
+    d = days.select(*[F.col(k).alias(f"_{k}") for k in keys], "members", "member_days")
+    on = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in strata] + [F.col("cohort") == F.col("_cohort")]
+    joined = cases.join(d, on=on).drop(*[f"_{k}" for k in keys])
+    return joined.join(_sizes(study).select("cohort", "cohort_name"), on="cohort").select(
+        *strata,
+        "cohort",
+        "cohort_name",
+        "symptom_code",
+        "members",
+        "member_days",
+        "cases",
+        F.try_divide(F.col("cases") * F.lit(1000.0), F.col("member_days").cast("double")).alias(
+            "rate_per_1000_member_days"
+        ),
+    )
+
+
 def outcome_incidence_rate(spark: SparkSession, folder: str, extract_end: str = EXTRACT_END_DATE) -> DataFrame:
     """New outcome cases per 1,000 member-days of follow-up, per cohort and outcome code.
 
@@ -230,31 +268,20 @@ def outcome_incidence_rate(spark: SparkSession, folder: str, extract_end: str =
     cohort's total follow-up.
     """
     study = study_of(spark, folder)
-    follow = _follow_up(spark, folder, study, extract_end)
-    days = follow.groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("members"), F.sum("follow_up_days").alias("member_days")
-    )
-    onsets = _first_onsets(study).join(follow.select("patient", "cohort", "follow_up_end"), on=["patient", "cohort"])
-    cases = (
-        onsets.where(F.col("first_day") <= F.col("follow_up_end"))
-        .groupBy("cohort", "symptom_code")
-        .agg(F.count(F.lit(1)).alias("cases"))
-    )
-    return (
-        cases.join(F.broadcast(days), on="cohort")
-        .join(_sizes(study).select("cohort", "cohort_name"), on="cohort")
-        .select(
-            "cohort",
-            "cohort_name",
-            "symptom_code",
-            "members",
-            "member_days",
-            "cases",
-            F.try_divide(F.col("cases") * F.lit(1000.0), F.col("member_days").cast("double")).alias(
-                "rate_per_1000_member_days"
-            ),
-        )
+    return incidence_rates(study, _follow_up(spark, folder, study, extract_end), [])
+
+
+def outcome_incidence_by_age_band(spark: SparkSession, folder: str, extract_end: str = EXTRACT_END_DATE) -> DataFrame:
+    """The incidence per 1,000 member-days within ten-year bands of age at the index date.
+
+    Separates age from cohort effects: each band and cohort has its own
+    member-days and cases. Members missing from the register form a NULL band.
+    """
+    study = study_of(spark, folder)
+    follow = _follow_up(spark, folder, study, extract_end).withColumn(
+        "age_band", dates.ten_year_band(dates.age_years(F.col("birthdate"), F.col("index_date")))
     )
+    return incidence_rates(study, follow, ["age_band"])
 
 
 def medication_after_outcome(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:

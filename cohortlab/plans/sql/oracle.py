@@ -744,6 +744,31 @@ FROM (
     REGISTER_CTES.strip() + "," + _FOLLOW_UP,
 )
 
+OUTCOME_INCIDENCE_BY_AGE_BAND = _study(
+    """
+SELECT c.age_band, c.cohort, c.cohort_name, c.symptom_code, t.members, t.member_days, c.cases,
+       CAST(c.cases AS DOUBLE) * 1000 / NULLIF(t.member_days, 0) AS rate_per_1000_member_days
+FROM (
+  SELECT f.age_band, o.cohort, o.cohort_name, o.symptom_code, COUNT(*) AS cases
+  FROM firsts o JOIN banded f ON o.patient = f.patient AND o.cohort = f.cohort
+  WHERE o.first_day <= f.fend
+  GROUP BY ALL
+) c JOIN (SELECT age_band, cohort, COUNT(*) AS members, SUM(fdays) AS member_days FROM banded GROUP BY ALL) t
+  ON c.age_band IS NOT DISTINCT FROM t.age_band AND c.cohort = t.cohort
+""",
+    REGISTER_CTES.strip()
+    + ","
+    + _FOLLOW_UP
+    + """, banded AS (
+  SELECT f.*,
+         CAST(FLOOR((year(f.index_date) - year(r.birthdate)
+               - CASE WHEN month(f.index_date) < month(r.birthdate)
+                       OR (month(f.index_date) = month(r.birthdate) AND day(f.index_date) < day(r.birthdate))
+                      THEN 1 ELSE 0 END) / 10) * 10 AS INT) AS age_band
+  FROM fdays f LEFT JOIN reg r ON r.patient = f.patient
+)""",
+)
+
 MEDICATION_AFTER_OUTCOME = _study(
     """
 SELECT f.cohort, f.cohort_name, f.symptom_code, COUNT(*) AS members_with_outcome,
@@ -875,6 +900,7 @@ ORACLES = {
     "cohort_report_by_gender": COHORT_REPORT_BY_GENDER,
     "cohort_report_by_age_band": COHORT_REPORT_BY_AGE_BAND,
     "outcome_incidence_rate": OUTCOME_INCIDENCE_RATE,
+    "outcome_incidence_by_age_band": OUTCOME_INCIDENCE_BY_AGE_BAND,
     "medication_after_outcome": MEDICATION_AFTER_OUTCOME,
     "outcome_pairs": OUTCOME_PAIRS,
 }

@@ -140,3 +140,21 @@ def test_age_band_uses_whole_years_at_the_index_date(spark, folder):
             (-1, FEVER, 1, 1),
         ]
     )
+
+
+def test_incidence_by_age_band_keeps_each_band_s_own_member_days(spark, folder):
+    full = (EXTRACT_END - D(2020, 3, 1)).days + 1
+    got = sorted(
+        (r["age_band"] if r["age_band"] is not None else -1, r["symptom_code"], r["members"], r["member_days"], r["cases"])
+        for r in analysis.outcome_incidence_by_age_band(spark, folder).collect()
+    )
+    # The 60s band (m4, who died before the index date) has no case: the fever began after death.
+    assert got == sorted(
+        [
+            (20, FEVER, 2, 2 * full, 1),
+            (30, FEVER, 1, full, 1),
+            (30, COUGH, 1, full, 1),
+            (40, FEVER, 1, 10, 1),
+            (-1, FEVER, 1, full, 1),
+        ]
+    )

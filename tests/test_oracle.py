@@ -68,6 +68,7 @@ QUERIES = {
     "cohort_report_by_gender": analysis.cohort_report_by_gender,
     "cohort_report_by_age_band": analysis.cohort_report_by_age_band,
     "outcome_incidence_rate": analysis.outcome_incidence_rate,
+    "outcome_incidence_by_age_band": analysis.outcome_incidence_by_age_band,
     "medication_after_outcome": analysis.medication_after_outcome,
     "outcome_pairs": analysis.outcome_pairs,
 }
