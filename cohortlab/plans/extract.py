@@ -3,6 +3,7 @@ summaries, and the whole study run straight from the raw lines."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.plans.study import CohortStudy, run_report
@@ -16,10 +17,18 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Parse extract lines; write accepted rows to ``output/rows`` and rejected ones to
-    ``output/quarantine``; return both as read back from the written tables."""
-    classified = extract.classify_lines(lines)
-    files.write_table(extract.accepted_rows(classified), f"{output}/rows")
-    files.write_table(extract.rejected_rows(classified), f"{output}/quarantine")
+    ``output/quarantine``; return both as read back from the written tables.
+
+    The classified lines feed both writes, so they are kept (memory, spilling
+    to disk; rebuilt from the lines if an executor is lost) and each line is
+    parsed once, then released.
+    """
+    classified = extract.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files.write_table(extract.accepted_rows(classified), f"{output}/rows")
+        files.write_table(extract.rejected_rows(classified), f"{output}/quarantine")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{output}/rows"), spark.read.parquet(f"{output}/quarantine")
 
 
