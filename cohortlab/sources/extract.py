@@ -11,8 +11,10 @@ accepted as a typed row or rejected with the first rule it breaks:
 3. ``missing_patient``: PATIENT is non-empty;
 4. ``bad_code``: CODE is ASCII digits only and fits a bigint.
 
-The split is one anchored regular expression evaluated per line in the JVM,
-so parsing is a narrow, fully parallel projection with no shuffle.
+Validity is one anchored regular expression per line, and the fields of a
+valid line come from a single further pass matching field after field; both
+run in the JVM, so parsing is a narrow, fully parallel projection with no
+shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ BOM = "\ufeff"
 # without commas or quotes. Possessive quantifiers keep matching linear.
 _FIELD = r'("(?:[^"]|"")*+"|[^,"]*+)'
 _SIX_FIELDS = "^" + ",".join([_FIELD] * len(FIELDS)) + "$"
+# A field and the separator after it; on a line that passes _SIX_FIELDS the
+# first six matches are its six fields.
+_FIELD_THEN_SEP = _FIELD + "(?:,|$)"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DIGITS = r"^[0-9]+$"
 
@@ -71,9 +76,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), "\r$", "")
     df = lines.select("file_name", "line_no", "line", text.alias("text"))
     split_ok = F.col("text").rlike(_SIX_FIELDS)
-    raw = {name: F.regexp_extract(F.col("text"), _SIX_FIELDS, i + 1) for i, name in enumerate(FIELDS)}
-    vals = {name: F.when(split_ok, _unquote(col)) for name, col in raw.items()}
-    df = df.select("*", split_ok.alias("_split"), *[v.alias(f"_{k}") for k, v in vals.items()])
+    parts = F.regexp_extract_all(F.col("text"), F.lit(_FIELD_THEN_SEP), 1)
+    df = df.select("*", split_ok.alias("_split")).withColumn("_parts", F.when(F.col("_split"), parts))
+    vals = {name: _unquote(F.col("_parts")[i]) for i, name in enumerate(FIELDS)}
+    df = df.select("*", *[v.alias(f"_{k}") for k, v in vals.items()]).drop("_parts")
     start = _iso_date(F.col("_START"))
     stop = F.when(F.col("_STOP") == F.lit(""), F.lit(None).cast("date")).otherwise(_iso_date(F.col("_STOP")))
     stop_ok = (F.col("_STOP") == F.lit("")) | _iso_date(F.col("_STOP")).isNotNull()
