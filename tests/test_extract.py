@@ -76,3 +76,68 @@ def test_every_data_line_is_accepted_rejected_or_blank(spark):
     # line 4 repeats line 3, and blank line 6 repeats blank line 5 once its carriage return is dropped
     assert f1["repeated_lines"] == 2
     assert not summary["f2"]["has_bom"]
+
+
+def _split_six(text: str) -> list[str] | None:
+    """The field rule stated character by character: six fields, each bare
+    (no commas or quotes) or quoted with inner quotes doubled; None otherwise."""
+    fields, i, n = [], 0, len(text)
+    while True:
+        if i < n and text[i] == '"':
+            j, buf = i + 1, []
+            while True:
+                if j >= n:
+                    return None
+                if text[j] == '"':
+                    if j + 1 < n and text[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    j += 1
+                    break
+                buf.append(text[j])
+                j += 1
+            fields.append("".join(buf))
+        else:
+            j = i
+            while j < n and text[j] not in ',"':
+                j += 1
+            fields.append(text[i:j])
+        i = j
+        if i == n:
+            break
+        if text[i] != ",":
+            return None
+        i += 1
+    return fields if len(fields) == 6 else None
+
+
+def test_random_lines_split_like_the_field_rule(spark):
+    import random
+    import re
+
+    rnd = random.Random(11)
+    # Made-up field pieces, many of them malformed on purpose.
+    pieces = ["", "p", "a b", '"x"', '"a,b"', '"q""r"', '""', '"', ",", 'x"y', "é", '"a\nb"', " "]
+    lines = []
+    for n in range(2, 3002):
+        patient, encounter, desc = (rnd.choice(pieces) for _ in range(3))
+        line = ",".join(["2020-03-01", "", patient, encounter, "42", desc])
+        lines.append(("r", n, line + ("\r" if rnd.random() < 0.1 else "")))
+    df = spark.createDataFrame([("r", 1, "h"), *lines], "file_name string, line_no bigint, line string")
+    got = {r["line_no"]: r for r in extract.classify_lines(df).collect()}
+    for _, n, line in lines:
+        fields = _split_six(line[:-1] if line.endswith("\r") else line)
+        r = got[n]
+        # Quote pieces can merge into one quoted field, shifting later fields,
+        # so the code field is checked too (the dates are never shifted).
+        if fields is None:
+            assert (r["kind"], r["reason"]) == ("rejected", "field_count"), line
+        elif fields[2] == "":
+            assert (r["kind"], r["reason"]) == ("rejected", "missing_patient"), line
+        elif re.fullmatch("[0-9]+", fields[4]) is None or int(fields[4]) >= 2**63:
+            assert (r["kind"], r["reason"]) == ("rejected", "bad_code"), line
+        else:
+            assert r["kind"] == "accepted", line
+            want = [v if v != "" else None for v in (fields[2], fields[3], fields[5])]
+            assert [r["patient"], r["encounter"], r["description"], r["code"]] == [*want, int(fields[4])], line
