@@ -34,11 +34,13 @@ def global_row_number(
     name: str = "row_num",
     partitions: int | None = None,
     max_groups: int | None = None,
+    number_type: str = "int",
 ) -> DataFrame:
     """``df`` with ``name`` = 1-based position of each row within its ``partition`` group.
 
     ``order`` must be a total order within each group (add a unique key as
-    the last term) for the numbers to be deterministic.
+    the last term) for the numbers to be deterministic. ``number_type`` is
+    ``long`` where a group may have more than two billion rows.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -61,6 +63,6 @@ def global_row_number(
         offsets = F.broadcast(offsets)
     join_cond = [placed[p].eqNullSafe(offsets[p]) for p in partition] + [placed["_part"] == offsets["_part"]]
     numbered = placed.join(offsets, on=join_cond).select(
-        placed["*"], (offsets["_offset"] + placed["_pos"] - offsets["_first"] + 1).cast("int").alias(name)
+        placed["*"], (offsets["_offset"] + placed["_pos"] - offsets["_first"] + 1).cast(number_type).alias(name)
     )
     return numbered.drop("_part", "_pos")

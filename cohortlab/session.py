@@ -1,41 +1,23 @@
 """Where jobs keep their files.
 
-Jobs that write results, quarantines, models or streaming state put them under
-one shared folder that every executor sees. It is read from the session:
-``spark.cohortlab.outputDir`` if set, else the cluster's ``spark.checkpoint.dir``.
-Only a session running in local mode, where the driver's disk is the only
-disk, falls back to a fresh folder of its own, recorded in the session so all
-jobs of the session share it. On a cluster an unset folder is an error.
+Jobs that write results, quarantines, models, streaming state or checkpoints put
+them under one folder that the driver and every executor see. It is read from the
+session: ``spark.cohortlab.outputDir`` if set, else ``spark.checkpoint.dir``, else
+the warehouse folder, ``spark.sql.warehouse.dir``, which every session has.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "spark.cohortlab.outputDir"
-CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
-
-
-def _conf(spark: SparkSession, key: str) -> str | None:
-    value = spark.conf.get(key, None)
-    if value:
-        return value
-    return spark.sparkContext.getConf().get(key, None)
+OUTPUT_DIR_KEYS = ("spark.cohortlab.outputDir", "spark.checkpoint.dir", "spark.sql.warehouse.dir")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job output and state."""
-    for key in (OUTPUT_DIR_KEY, CHECKPOINT_DIR_KEY):
-        value = _conf(spark, key)
-        if value:
-            return value.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="cohortlab-")
-        spark.conf.set(OUTPUT_DIR_KEY, path)
-        return path
-    raise RuntimeError(f"set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a folder that all executors share")
+    """The shared folder for job output, state and checkpoints."""
+    started_with = spark.sparkContext.getConf()
+    found = (spark.conf.get(key, None) or started_with.get(key, None) for key in OUTPUT_DIR_KEYS)
+    return next(path for path in found if path).rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
