@@ -66,7 +66,7 @@ RULES = (
     Rule("symbols", lambda text: share("[#*$%&|<>{}\\\\]")(text) > 0.02),
     Rule("shouting", lambda text: upper_share(text) > 0.3),
     Rule("one word", lambda text: top_word_share(text) > 0.25),
-    Rule("repeated lines", lambda text: repeated_line_share(text) > 0.3),
+    Rule("repeated lines", lambda text: repeated_line_share(text) > 0.4),
     Rule("word length", lambda text: not 2 <= mean_word_length(text) <= 15),
     Rule("few letters", lambda text: sum(map(str.isalpha, text)) < 0.5 * len(text)),
 )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 SAMPLE = 4000
 BEGINNINGS = range(4, 9)
-LEAST_DOCS, LEAST_WEIGHT, GRAVE_WEIGHT = 3, 2.0, 4.0
+LEAST_DOCS, LEAST_WEIGHT, GRAVE_WEIGHT = 3, 3.0, 5.0
 TOXIC = 0.7
 
 # Words of the closed classes, in English, German, French and Spanish.
