@@ -26,7 +26,7 @@ from cohortlab.session import ensure_checkpoint_dir
 
 SEQUENCE = 2048
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 500_000  # remembered by a worker process; others are encoded anew
+KNOWN_WORDS = 800_000  # remembered by a worker process; others are encoded anew
 
 
 class Run(NamedTuple):
@@ -85,12 +85,18 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         # Where white space only separates, texts can be encoded word by word.
         self.by_word = self.encode("a b\nc ") == self.encode("a") + self.encode("b") + self.encode("c")
+        # Where it also ignores case and sets punctuation apart, fewer words need encoding.
+        self.by_letters = self.encode("Ab, cD.") == b"".join(map(self.encode, ("ab", ",", "cd", ".")))
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        letters = word[:-1] if word[-1:] in (".", ",") else word
+        if self.by_letters and letters.isascii() and letters.isalpha() and not (letters is word and word.islower()):
+            ids = self[letters.lower()] + (b"" if letters is word else self[word[-1]])
+        else:
+            ids = self.encode(word)
         if len(self) < KNOWN_WORDS:
             self[word] = ids
         return ids
