@@ -69,7 +69,8 @@ def neighbours(sketches: DataFrame, similarity: float) -> DataFrame:
     chance = 1 / (1 << minhash.BITS)
     least = similarity - 5 * math.sqrt(similarity * (1 - similarity) / minhash.MINIMA) / (1 - chance)
     keyed = sketches.select(F.explode("keys").alias("key"), "id")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
+    shared = buckets.where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key"))  # of bands with the same members, one
     members = keyed.join(shared, "key").join(sketches.select("id", "sketch"), "id")
     return in_blocks(members, "key", F.ceil(F.col("n") / SKETCHES_PER_BLOCK)).applyInArrow(link_sketches(least), LINK).distinct()
 
