@@ -11,7 +11,6 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.llm.exact_duplicates import exact_duplicates
 from cohortlab.llm.language import held_out, languages
@@ -47,9 +46,8 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def chosen(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each id in ``marks``."""
-    ids = marks.select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each id in ``marks``; a row without an id can't be chosen."""
+    return docs.join(marks.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 STAGES = [
