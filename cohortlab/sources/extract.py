@@ -29,12 +29,12 @@ BOM = "\ufeff"
 # One CSV field: a double-quoted run with doubled inner quotes, or unquoted text
 # without commas or quotes. Possessive quantifiers keep matching linear.
 _FIELD = r'("(?:[^"]|"")*+"|[^,"]*+)'
-_SIX_FIELDS = "^" + ",".join([_FIELD] * len(FIELDS)) + "$"
+_SIX_FIELDS = "^" + ",".join([_FIELD] * len(FIELDS)) + r"\z"
 # A field and the separator after it; on a line that passes _SIX_FIELDS the
 # first six matches are its six fields.
-_FIELD_THEN_SEP = _FIELD + "(?:,|$)"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DIGITS = r"^[0-9]+$"
+_FIELD_THEN_SEP = _FIELD + r"(?:,|\z)"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DIGITS = r"^[0-9]+\z"
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -53,7 +53,7 @@ PARSED_SCHEMA = T.StructType(
 def _unquote(field: Column) -> Column:
     """Field text without its enclosing quotes, inner doubled quotes made single."""
     quoted = field.startswith('"')
-    inner = F.regexp_replace(F.substring(field, 2, 2**31 - 1), '"$', "")
+    inner = F.regexp_replace(F.substring(field, 2, 2**31 - 1), r'"\z', "")
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
@@ -73,7 +73,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'rejected'), ``reason`` (first failing rule of a rejected line) and the
     typed fields ``start, stop, patient, encounter, code, description``.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     df = lines.select("file_name", "line_no", "line", text.alias("text"))
     split_ok = F.col("text").rlike(_SIX_FIELDS)
     parts = F.regexp_extract_all(F.col("text"), F.lit(_FIELD_THEN_SEP), 1)

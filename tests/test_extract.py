@@ -141,3 +141,11 @@ def test_random_lines_split_like_the_field_rule(spark):
             assert r["kind"] == "accepted", line
             want = [v if v != "" else None for v in (fields[2], fields[3], fields[5])]
             assert [r["patient"], r["encounter"], r["description"], r["code"]] == [*want, int(fields[4])], line
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    line = '2020-03-01,,p1,e1,840539006,"abc"'
+    rows = [("f", i + 2, line + "\r" * i) for i in range(3)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    found = {r["line_no"]: (r["kind"], r["reason"]) for r in extract.classify_lines(lines).collect()}
+    assert found == {2: ("accepted", None), 3: ("accepted", None), 4: ("rejected", "field_count")}
