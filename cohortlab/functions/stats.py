@@ -1,10 +1,9 @@
 """Upper-tail probabilities of the chi-square and F distributions.
 
-Spark has no distribution functions in SQL, so these are small vectorised
-pandas UDFs over (statistic, degrees of freedom) columns. They run on already
-aggregated rows (one per outcome code, or one per test), never on events.
-The numerics are the regularised incomplete gamma and beta functions by
-series and continued fraction (Lentz's method).
+Spark has no distribution functions in SQL, so these are small pandas UDFs over
+(statistic, degrees of freedom) columns. They run on already aggregated rows (one
+per outcome code, or one per test), never on events. Degrees of freedom are whole
+numbers, as group and subject counts give them.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -21,136 +21,67 @@ from pyspark.sql import types as T
 # Ship this module's code with the UDFs, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
 
+def chi2_upper_tail(statistic: float, df: int) -> float:
+    """P(X >= statistic) for X chi-square distributed with ``df`` degrees of freedom.
 
-def gamma_upper_regularized(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a)."""
-    if x is None or a is None or math.isnan(x) or math.isnan(a) or a <= 0:
-        return float("nan")
-    if x <= 0:
+    With h = statistic / 2 this is the sum of e^-h h^s / Gamma(s + 1) over
+    s = df/2 - 1, df/2 - 2, ... down to 0 for even ``df``; for odd ``df`` it stops
+    at 1/2 and erfc(sqrt(h)), the tail for one degree, is added.
+    """
+    if math.isnan(statistic) or df <= 0:
+        return math.nan
+    if statistic <= 0:
         return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        term = 1.0 / a
-        total = term
-        ap = a
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
-
-
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _TINY:
-        d = _TINY
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_regularized(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
-
+    h = statistic / 2
+    powers = np.arange(df % 2 / 2, df / 2)
+    tail = math.erfc(math.sqrt(h)) if df % 2 else 0.0
+    return min(1.0, tail + sum(math.exp(s * math.log(h) - h - math.lgamma(s + 1)) for s in powers))
 
-def chi2_upper_tail(statistic: float, df: float) -> float:
-    """P(X >= statistic) for X chi-square distributed with ``df`` degrees of freedom."""
-    if statistic is None or df is None or df <= 0 or math.isnan(statistic):
-        return float("nan")
-    return gamma_upper_regularized(df / 2.0, statistic / 2.0)
 
+def f_upper_tail(f: float, df1: int, df2: int) -> float:
+    """P(X >= f) for X F-distributed with (df1, df2) degrees of freedom.
 
-def f_upper_tail(f: float, df1: float, df2: float) -> float:
-    """P(X >= f) for X F-distributed with (df1, df2) degrees of freedom."""
-    if f is None or df1 is None or df2 is None or df1 <= 0 or df2 <= 0 or math.isnan(f):
-        return float("nan")
+    X = df2/df1 tan(t)^2 turns the density into c sin(t)^(df1-1) cos(t)^(df2-1) on
+    0..pi/2, which is smooth for whole degrees of freedom. It is integrated by Gauss
+    quadrature from the angle of ``f`` to where the density is below e^-50 of its top.
+    """
+    if math.isnan(f) or df1 <= 0 or df2 <= 0:
+        return math.nan
     if f <= 0:
         return 1.0
-    return beta_regularized(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
 
+    def log_density(t):
+        return (df1 - 1) * np.log(np.sin(t)) + (df2 - 1) * np.log(np.cos(t))
 
-def _none_if_nan(v: float) -> float | None:
-    return None if v is None or math.isnan(v) else v
+    low = math.atan(math.sqrt(df1 * f / df2))
+    top = max(low, math.atan2(math.sqrt(df1 - 1), math.sqrt(df2 - 1)) if df1 + df2 > 2 else low)
+    ends = top + (math.pi / 2 - top) * np.geomspace(1e-12, 1, 400)
+    with np.errstate(divide="ignore"):
+        faded = log_density(ends) < log_density(top) - 50
+    high = float(ends[np.argmax(faded)]) if faded.any() else math.pi / 2
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+    angles = low + (high - low) * (nodes + 1) / 2
+    log_scale = math.log(2) + math.lgamma((df1 + df2) / 2) - math.lgamma(df1 / 2) - math.lgamma(df2 / 2)
+    return min(1.0, float(np.sum(weights * np.exp(log_density(angles) + log_scale))) * (high - low) / 2)
 
 
 @F.pandas_udf(T.DoubleType())
-def _chi2_sf(statistic: pd.Series, df: pd.Series) -> pd.Series:
-    out = [
-        None if pd.isna(s) or pd.isna(k) else _none_if_nan(chi2_upper_tail(float(s), float(k)))
-        for s, k in zip(statistic, df)
-    ]
-    return pd.Series(out, dtype="float64")
+def _chi2_tails(statistic: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([chi2_upper_tail(s, int(k)) for s, k in zip(statistic, df.fillna(0))], dtype="float64")
 
 
 @F.pandas_udf(T.DoubleType())
-def _f_sf(f: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
-    out = [
-        None if pd.isna(v) or pd.isna(a) or pd.isna(b) else _none_if_nan(f_upper_tail(float(v), float(a), float(b)))
-        for v, a, b in zip(f, df1, df2)
-    ]
-    return pd.Series(out, dtype="float64")
+def _f_tails(f: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
+    rows = zip(f, df1.fillna(0), df2.fillna(0))
+    return pd.Series([f_upper_tail(v, int(a), int(b)) for v, a, b in rows], dtype="float64")
 
 
 def chi2_p_value(statistic: Column, df: Column) -> Column:
     """Upper-tail p-value of a chi-square statistic (NULL when undefined)."""
-    return F.when(statistic.isNotNull() & (df > 0), _chi2_sf(statistic.cast("double"), df.cast("double")))
+    return F.when(statistic.isNotNull() & (df > 0), _chi2_tails(statistic.cast("double"), df.cast("double")))
 
 
 def f_p_value(f: Column, df1: Column, df2: Column) -> Column:
     """Upper-tail p-value of an F statistic (NULL when undefined)."""
-    return F.when(f.isNotNull() & (df1 > 0) & (df2 > 0), _f_sf(f.cast("double"), df1.cast("double"), df2.cast("double")))
+    return F.when(f.isNotNull() & (df1 > 0) & (df2 > 0), _f_tails(f.cast("double"), df1.cast("double"), df2.cast("double")))
