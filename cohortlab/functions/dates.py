@@ -48,8 +48,11 @@ def days_between(later: Column, earlier: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """Exact elapsed seconds between two timestamps, fractions kept."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+    """Elapsed seconds between two timestamps without a time zone, exact to the microsecond.
+
+    Subtracting them directly keeps the session's time zone, and its clock changes, out.
+    """
+    return (later - earlier).cast("interval second").cast("decimal(24,6)")
 
 
 def within_days(day: Column, index_date: Column, days: int) -> Column:

@@ -32,7 +32,8 @@ def outcome_clusters(spark: SparkSession, folder: str, k: int = DEFAULT_CLUSTERS
     """One row per member with an outcome: its cluster, number of outcome codes and codes."""
     sets = member_code_sets(spark, folder).persist()
     try:
-        vectorizer = CountVectorizer(inputCol="codes", outputCol="features", binary=True, minDF=1.0).fit(sets)
+        n_codes = sets.select(F.explode("codes")).distinct().count()
+        vectorizer = CountVectorizer(vocabSize=max(1, n_codes), inputCol="codes", outputCol="features", binary=True, minDF=1.0).fit(sets)
         vectors = vectorizer.transform(sets)
         model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="features", maxIter=30).fit(vectors)
         assigned = model.transform(vectorizer.transform(member_code_sets(spark, folder)))

@@ -18,13 +18,14 @@ from cohortlab.operators.events import _code_type, code_in, is_history, is_index
 from cohortlab.spec import StudySpec
 
 
-def flag_name(spec: StudySpec, i: int) -> str:
-    c = spec.cohorts[i]
-    return c.name if c.name else f"flag_{c.id}"
+def flag_names(spec: StudySpec) -> list[str]:
+    """Flag columns inside the study, named by position: names of cohorts may repeat or clash with other columns."""
+    return [f"flag_{i}" for i in range(len(spec.cohorts))]
 
 
-def flag_names(spec: StudySpec) -> list[str]:
-    return [flag_name(spec, i) for i in range(len(spec.cohorts))]
+def named_flags(df: DataFrame, spec: StudySpec) -> DataFrame:
+    """``df`` with its flag columns named for their cohorts, as results show them."""
+    return df.withColumnsRenamed({f: c.name or f"flag_{c.id}" for f, c in zip(flag_names(spec), spec.cohorts)})
 
 
 def profile_partials(events: DataFrame, spec: StudySpec) -> DataFrame:
@@ -97,8 +98,8 @@ def cohort_of_flags(spec: StudySpec) -> Column:
     """Cohort id from the flag columns: one flag gives its cohort, none the residual, several NULL."""
     n = flag_count(spec)
     expr = F.when(n == 0, F.lit(spec.residual_id))
-    for i, cohort in enumerate(spec.cohorts):
-        expr = expr.when((n == 1) & F.col(flag_name(spec, i)), F.lit(cohort.id))
+    for flag, cohort in zip(flag_names(spec), spec.cohorts):
+        expr = expr.when((n == 1) & F.col(flag), F.lit(cohort.id))
     return expr
 
 
@@ -114,7 +115,7 @@ def cohort_name_of(spec: StudySpec, cohort: Column) -> Column:
 
 def subject_flags(profile: DataFrame, spec: StudySpec) -> DataFrame:
     """Subjects with history and whether each trait set ever occurs in it."""
-    return profile.where("has_history").select("patient", *flag_names(spec))
+    return named_flags(profile.where("has_history").select("patient", *flag_names(spec)), spec)
 
 
 def cohort_labels(profile: DataFrame, spec: StudySpec) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.functions.dates import seconds_between
 from cohortlab.session import ensure_checkpoint_dir
 
 # Ship this module's scan code with the tasks, so executors need no copy of the package.
@@ -43,7 +44,7 @@ def _micros(df: DataFrame, name: str) -> Column:
     if isinstance(kind, T.DateType):
         return F.unix_date(F.col(name)).cast("long") * F.lit(_MICROS_PER_DAY)
     if isinstance(kind, T.TimestampNTZType):
-        return F.unix_micros(F.col(name).cast("timestamp"))
+        return (seconds_between(F.col(name), F.expr("TIMESTAMP_NTZ'1970-01-01'")) * 1_000_000).cast("long")
     if isinstance(kind, T.TimestampType):
         return F.unix_micros(F.col(name))
     raise TypeError(f"{name} must be a date or timestamp, not {kind.simpleString()}")

@@ -57,7 +57,7 @@ def stratified_report(study: CohortStudy, stratum: Column, name: str) -> DataFra
 
 def cohort_report_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort report computed separately for each calendar quarter of the index date."""
-    study = study_of(spark, folder)
+    study = study_of(spark, folder).keep_members()
     return stratified_report(study, dates.quarter_label(F.col("index_date")), "quarter")
 
 
@@ -388,7 +388,7 @@ def outcome_chi_square(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_anova(spark: SparkSession, folder: str) -> DataFrame:
     """One-way ANOVA of the number of distinct outcome codes per member across cohorts."""
-    study = study_of(spark, folder)
+    study = study_of(spark, folder).keep_members()
     per_member = study.member_outcome_codes().groupBy("patient").agg(F.count(F.lit(1)).alias("y"))
     y = study.members.join(per_member, on="patient", how="left").select(
         "cohort", F.coalesce("y", F.lit(0)).cast("double").alias("y")
@@ -480,16 +480,22 @@ def _pair_counts(mc: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def with_grand_total(groups: DataFrame, level: str) -> DataFrame:
+    """Subtotals with a grand total, ``level`` 0, even where no rows were grouped."""
+    keys = groups.columns[: groups.columns.index(level) + 1]
+    counts = [c for c in groups.columns if c not in keys]
+    zero = groups.sparkSession.range(1).select(F.lit(0).alias(level), *[F.lit(0).alias(c) for c in counts])
+    rows = groups.unionByName(zero, allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def flag_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Subjects with history by every combination of the trait flags, with all subtotals (cube)."""
     study = study_of(spark, folder)
-    flags = C.flag_names(study.spec)
+    flags = study.flags.columns[1:]
     grouped = sum((F.lit(1) - F.grouping(f)) for f in flags)
-    return (
-        study.flags.cube(*flags)
-        .agg(F.count(F.lit(1)).alias("subjects"), grouped.cast("int").alias("grouped_flags"))
-        .select(*flags, "grouped_flags", "subjects")
-    )
+    counted = study.flags.cube(*flags).agg(grouped.cast("int").alias("grouped_flags"), F.count("*").alias("subjects"))
+    return with_grand_total(counted, "grouped_flags")
 
 
 def outcome_tag_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,8 +508,7 @@ def outcome_tag_rollup(spark: SparkSession, folder: str) -> DataFrame:
         "semantic_tag", F.coalesce("semantic_tag", F.lit("unknown"))
     )
     level = F.lit(2) - F.grouping("cohort") - F.grouping("semantic_tag")
-    return (
-        tagged.rollup("cohort", "semantic_tag")
-        .agg(F.count(F.lit(1)).alias("outcome_rows"), F.count_distinct("patient").alias("subjects"), level.cast("int").alias("level"))
-        .select("cohort", "semantic_tag", "level", "outcome_rows", "subjects")
+    counted = tagged.rollup("cohort", "semantic_tag").agg(
+        level.cast("int").alias("level"), F.count("*").alias("outcome_rows"), F.count_distinct("patient").alias("subjects")
     )
+    return with_grand_total(counted, "level")

@@ -34,7 +34,7 @@ TOP_K_TRACKED = 10000
 
 def approx_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct members per cohort and outcome, for all outcomes."""
-    study = study_of(spark, folder)
+    study = study_of(spark, folder).keep_members()
     counted = study.outcomes.groupBy("cohort", "symptom_code", "symptom_desc").agg(
         F.approx_count_distinct("patient", DISTINCT_RSD).cast("double").alias("approx_patients")
     )

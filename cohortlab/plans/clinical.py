@@ -122,7 +122,7 @@ def _admissions(spark: SparkSession, folder: str, study: CohortStudy) -> DataFra
 
 def cohort_hospitalization(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each cohort admitted to hospital, and to intensive care, within 14 days of the index date."""
-    study = study_of(spark, folder)
+    study = study_of(spark, folder).keep_members()
     counted = (
         _admissions(spark, folder, study)
         .groupBy("cohort")
@@ -161,7 +161,7 @@ def length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Encounter claim costs of each cohort in the 30 days from the index date, total and per member."""
-    study = study_of(spark, folder)
+    study = study_of(spark, folder).keep_members()
     counted = (
         member_encounters(spark, folder, study, 30)
         .groupBy("cohort")
@@ -196,8 +196,11 @@ def encounter_class_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _per_cohort(study, counted).select("cohort", *[F.coalesce(n, F.lit(0)).alias(n) for n in names])
 
 
-def hospital_stay_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each subject's hospital and intensive-care encounters merged into continuous stays."""
+def hospital_stay_rows(spark: SparkSession, folder: str, subjects: DataFrame | None = None) -> DataFrame:
+    """Each subject's hospital and intensive-care encounters merged into continuous stays.
+
+    ``subjects`` (a table with ``patient``) leaves out everyone else before the merge.
+    """
     enc = (
         tables.read_table(spark, folder, "encounters", ["id", "patient", "start", "stop", "encounterclass"])
         .withColumn("encounter_class", text.lower_trim(F.col("encounterclass")))
@@ -208,6 +211,8 @@ def hospital_stay_rows(spark: SparkSession, folder: str) -> DataFrame:
             & (F.col("stop") >= F.col("start"))
         )
     )
+    if subjects is not None:
+        enc = enc.join(subjects, "patient", "left_semi")
     numbered = island_numbers(enc, ["patient"], "start", "stop", 0, [F.col("stop"), F.col("id")], "stay_no")
     return numbered.groupBy("patient", "stay_no").agg(
         F.min("start").alias("stay_start"),
@@ -224,8 +229,9 @@ def hospital_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def readmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort, members readmitted within 30 days of leaving a stay that began on or after the index date."""
-    study = study_of(spark, folder)
-    stays = hospital_stay_rows(spark, folder)
+    study = study_of(spark, folder).keep_members()
+    m = study.members.where(F.col("index_date").isNotNull())
+    stays = hospital_stay_rows(spark, folder, m)
     # Stays are numbered in start order, so the next stay is stay_no + 1. An
     # equi-join on (patient, stay_no) spreads one subject's stays over many
     # tasks, where a window over the subject would sort them all in one.
@@ -233,7 +239,6 @@ def readmissions(spark: SparkSession, folder: str) -> DataFrame:
         "patient", (F.col("stay_no") - 1).alias("stay_no"), F.col("stay_start").alias("next_start")
     )
     stays = stays.join(following, on=["patient", "stay_no"], how="left")
-    m = study.members.where(F.col("index_date").isNotNull())
     eligible = stays.join(m, on="patient").where(dates.day_of(F.col("stay_start")) >= F.col("index_date"))
     gap = dates.seconds_between(F.col("next_start"), F.col("stay_stop"))
     readmit = F.col("next_start").isNotNull() & (F.col("next_start") > F.col("stay_stop")) & (gap <= F.lit(30 * 86400))
@@ -254,31 +259,31 @@ def readmissions(spark: SparkSession, folder: str) -> DataFrame:
 def hospital_census(spark: SparkSession, folder: str) -> DataFrame:
     """Daily number of subjects in hospital and in intensive care.
 
-    Each used encounter covers the calendar days from its start to its stop;
-    the days are generated per encounter and counted per day, and days
-    without anyone in hospital are filled in over the whole span.
+    An encounter covers the calendar days from its start to its stop. The days of each
+    subject are merged into runs; a run adds one on its first day and takes it off after its
+    last, so long stays make no more rows than short ones. Running totals over the calendar
+    give the census.
     """
     enc = (
         tables.read_table(spark, folder, "encounters", ["patient", "start", "stop", "encounterclass"])
         .withColumn("encounter_class", text.lower_trim(F.col("encounterclass")))
-        .where(
-            F.col("encounter_class").isin(*HOSPITAL_CLASSES)
-            & F.col("stop").isNotNull()
-            & F.col("start").isNotNull()
-            & (F.col("stop") >= F.col("start"))
-        )
-        .select("patient", (F.col("encounter_class") == F.lit("icu")).alias("icu"), dates.day_of(F.col("start")).alias("d0"), dates.day_of(F.col("stop")).alias("d1"))
-    )
-    covered = enc.select("patient", "icu", F.explode(F.sequence("d0", "d1")).alias("day"))
-    counted = covered.groupBy("day").agg(
-        F.count_distinct("patient").alias("in_hospital"),
-        F.count_distinct(F.when(F.col("icu"), F.col("patient"))).alias("in_icu"),
+        .where(F.col("encounter_class").isin(*HOSPITAL_CLASSES) & (F.col("stop") >= F.col("start")))
+        .select("patient", "encounter_class", dates.day_of(F.col("start")).alias("d0"), dates.day_of(F.col("stop")).alias("d1"))
     )
     span = enc.agg(F.min("d0").alias("lo"), F.max("d1").alias("hi")).where(F.col("lo").isNotNull())
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    return days.join(counted, on="day", how="left").select(
-        "day", F.coalesce("in_hospital", F.lit(0)).alias("in_hospital"), F.coalesce("in_icu", F.lit(0)).alias("in_icu")
-    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
+    for name, used in (("in_hospital", enc), ("in_icu", enc.where("encounter_class = 'icu'"))):
+        days = days.join(_daily_changes(used, name), "day", "left").withColumn(name, F.coalesce(F.sum(name).over(so_far), F.lit(0)))
+    return days
+
+
+def _daily_changes(stays: DataFrame, name: str) -> DataFrame:
+    """Per day, how many more subjects are covered by ``stays`` (patient, d0, d1) than the day before."""
+    known = stays.select("patient", "d0", "d1").where(F.col("patient").isNotNull())
+    runs = island_numbers(known, ["patient"], "d0", "d1", name="run").groupBy("patient", "run").agg(F.min("d0").alias("d0"), F.max("d1").alias("d1"))
+    ends = runs.selectExpr("inline(array(struct(d0 AS day, 1 AS change), struct(date_add(d1, 1) AS day, -1 AS change)))")
+    return ends.groupBy("day").agg(F.sum("change").alias(name))
 
 
 # ---------------------------------------------------------------------------

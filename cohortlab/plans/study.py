@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlab.operators import cohorts as C
 from cohortlab.operators import events as E
@@ -44,6 +45,12 @@ class CohortStudy:
         self._persisted.append(self.profile)
         return self
 
+    def keep_members(self) -> "CohortStudy":
+        """Compute the members now and keep them in the checkpoint folder, for plans that use them several times."""
+        ensure_checkpoint_dir(self.events.sparkSession)
+        self.__dict__["members"] = self.members.checkpoint()
+        return self
+
     def unpersist(self) -> None:
         for df in self._persisted:
             df.unpersist()
@@ -137,6 +144,13 @@ def run_report(study: CohortStudy, path: str) -> DataFrame:
     return report
 
 
+def report_from_csv(spark: SparkSession, extract: str, output: str | None = None) -> DataFrame:
+    """The whole study job over a headed CSV extract, plain or gzipped."""
+    used = [f for f in files.CONDITION_EXTRACT_SCHEMA if f.name in ("PATIENT", "START", "CODE", "DESCRIPTION")]
+    events = files.read_csv(spark, extract, StructType(used))
+    return run_report(CohortStudy(events), output or output_path(spark, "cohort_report_from_csv"))
+
+
 def write_report(report: DataFrame, path: str) -> None:
     files.write_tsv(report, path)
 
@@ -153,7 +167,8 @@ def event_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def study_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row per subject: index status and date, history, trait flags and cohort."""
-    return study_of(spark, folder).profile
+    study = study_of(spark, folder)
+    return C.named_flags(study.profile, study.spec)
 
 
 def subject_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +198,7 @@ def outcome_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct members per cohort and outcome, with the cohort size; no cut."""
-    return study_of(spark, folder).counts
+    return study_of(spark, folder).keep_members().counts
 
 
 def rank_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +208,7 @@ def rank_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The report rows with their rank, as a relation for further use."""
-    return study_of(spark, folder).top
+    return study_of(spark, folder).keep_members().top
 
 
 def first_onset_per_code(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,13 +250,13 @@ def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
 def overlap_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """The indexed subjects the study drops: no history, or several trait flags."""
     study = study_of(spark, folder)
-    flags = C.flag_names(study.spec)
-    return study.profile.where(F.col("indexed") & F.col("cohort").isNull()).select(
+    dropped = study.profile.where(F.col("indexed") & F.col("cohort").isNull()).select(
         "patient",
         "index_date",
         F.when(F.col("has_history"), F.lit("several_traits")).otherwise(F.lit("no_history")).alias("reason"),
-        *flags,
+        *C.flag_names(study.spec),
     )
+    return C.named_flags(dropped, study.spec)
 
 
 def custom_cohort_report(

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stand-in for NULL while parsing: a control character that no text file holds.
+NULL_MARKER = "\u0000"
+
 # Typed schema of a delivered condition extract (header names match in any case).
 CONDITION_EXTRACT_SCHEMA = T.StructType(
     [
@@ -21,17 +25,20 @@ CONDITION_EXTRACT_SCHEMA = T.StructType(
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV files (gzip follows from the extension).
 
-    With a schema the read is a single pass and types are fixed; without one
-    Spark infers types, which costs an extra pass over the data. Column names
-    resolve case-insensitively in later selections, and extra columns are
-    simply not selected.
+    With a schema, columns are found by their header name in any case and order, further
+    columns are ignored and a value that doesn't fit its type is NULL; one pass over the
+    data. Files read together share one header. Without a schema Spark infers types, which
+    costs an extra pass. An empty field is NULL, a quoted one the empty string.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+    )
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.csv(path).select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
@@ -50,10 +57,6 @@ def write_tsv(df: DataFrame, path: str) -> None:
     )
 
 
-# Stand-in for NULL while parsing reports back: a control character no report holds.
-NULL_MARKER = "\u0000"
-
-
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_tsv`` back with its schema.
 
@@ -78,3 +81,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder."""
+    fs, p = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

@@ -1,134 +1,136 @@
-"""Jobs that keep results current as condition rows arrive.
-
-``run_report_stream`` and ``run_index_counts_stream`` are Structured
-Streaming queries over a folder where condition files land. Each micro-batch
-is merged into versioned state in ``foreachBatch`` (the state version is the
-batch id + 1, so a batch Spark replays after a failure is recognised and not
-merged twice) and the result is rewritten. Progress lives in the stream's
-checkpoint, so a restart resumes with the first unprocessed file.
-
-``IncrementalReport`` is the same state driven by explicit batches (for
-example one per recording day): it records applied batch ids with the state,
-so re-applying a batch is a no-op and a restart continues after the last
-committed batch.
+"""Results kept current while condition rows arrive.
+
+Each job is a Structured Streaming query over a folder where condition files land. A
+micro-batch is added to the job's state, from which the result is written anew. Progress
+lives in the stream's checkpoint, so a restart resumes with the first file not yet
+processed. Nothing depends on the order of rows, so late ones count in full.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from cohortlab.sources import files
+from cohortlab.operators import cohorts as C
+from cohortlab.operators import outcomes as O
+from cohortlab.operators.events import is_index, normalize_events
+from cohortlab.session import output_path
+from cohortlab.sources import files, tables
 from cohortlab.spec import COVID_STUDY, StudySpec
-from cohortlab.streaming.state import IndexCountsState, RecordMergeState, StudyState
+from cohortlab.streaming.arrivals import land_new_rows
+from cohortlab.streaming.state import BatchedState
+
+FILES_PER_BATCH = 100
+RECORD = ["patient", "encounter", "start", "stop", "code", "description"]
+ARRIVAL_ORDER = ["recorded", "patient", "start", "code"]
 
 
-def _stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def process_arrivals(
+    spark: SparkSession, landing: str, root: str, on_batch: Callable[[DataFrame, int], None], files_per_batch: int
+) -> None:
+    """Hand every file in ``landing`` that wasn't processed before to ``on_batch``, then stop."""
+    schema = spark.read.parquet(landing).schema
+    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = arriving.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
+    stream.trigger(availableNow=True).start().awaitTermination()
 
 
-def run_report_stream(
-    spark: SparkSession,
-    landing: str,
-    schema: T.StructType,
-    root: str,
-    spec: StudySpec = COVID_STUDY,
-    files_per_batch: int = 1,
+def report_from_arrivals(
+    spark: SparkSession, landing: str, root: str, spec: StudySpec = COVID_STUDY, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Process every condition file available in ``landing`` and return the final report.
+    """The cohort report over all rows that arrived; ``<root>/report`` is replaced after each micro-batch.
 
-    The report under ``<root>/report`` is replaced after each micro-batch.
+    The state is one row per subject, and the latest onset of each of its outcomes: an
+    outcome exists exactly if that onset isn't before the index date.
     """
-    state = StudyState(spark, f"{root}/study", spec)
-    report_path = f"{root}/report"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        version = state.apply(batch, f"stream-{batch_id}", version=batch_id + 1)
-        state.write_report(report_path, version)
-
-    query = (
-        _stream(spark, landing, schema, files_per_batch)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    outcome = ["patient", "symptom_code", "symptom_desc"]
+    subjects = BatchedState(
+        spark,
+        f"{root}/subjects",
+        lambda rows: C.profile_partials(normalize_events(rows, spec), spec),
+        lambda partials: C.merge_profile_partials(partials, spec),
     )
-    query.awaitTermination()
-    return spark.read.parquet(report_path)
-
-
-def run_index_counts_stream(
-    spark: SparkSession,
-    landing: str,
-    schema: T.StructType,
-    root: str,
-    spec: StudySpec = COVID_STUDY,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Daily index-diagnosis counts kept current over every file in ``landing``."""
-    state = IndexCountsState(spark, f"{root}/state", spec)
-    counts_path = f"{root}/counts"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        version = state.apply(batch, f"stream-{batch_id}", version=batch_id + 1)
-        files.write_table(state.counts(version), counts_path)
-
-    query = (
-        _stream(spark, landing, schema, files_per_batch)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    onsets = BatchedState(
+        spark,
+        f"{root}/onsets",
+        lambda rows: O.dated_history(normalize_events(rows, spec), spec).groupBy(*outcome).agg(F.max("condition_start_date").alias("last_start")),
+        lambda partials: partials.groupBy(*outcome).agg(F.max("last_start").alias("last_start")),
     )
-    query.awaitTermination()
-    return spark.read.parquet(counts_path)
-
 
-class IncrementalReport:
-    """The cohort report and its per-subject state, updated batch by batch."""
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        subjects.apply(rows, batch)
+        onsets.apply(rows, batch)
+        members = C.members(C.finish_profile(subjects.read(batch), spec), spec).persist()
+        outcomes = onsets.read(batch).join(members, "patient").where("last_start >= index_date")
+        top = O.top_outcomes(O.outcome_counts(outcomes, C.cohort_sizes(members)), spec.top_k)
+        report = top.orderBy("cohort", "rank").select(*O.REPORT_COLUMNS)
+        files.write_table(report.coalesce(1), f"{root}/report")  # a few rows per cohort
+        members.unpersist()
 
-    def __init__(self, spark: SparkSession, root: str, spec: StudySpec = COVID_STUDY):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.state = StudyState(spark, f"{self.root}/study", spec)
+    process_arrivals(spark, landing, root, on_batch, files_per_batch)
+    return spark.read.parquet(f"{root}/report")
 
-    def applied(self) -> set[str]:
-        return self.state.applied_batches()
 
-    def apply(self, batch_id: str, rows: DataFrame) -> int:
-        """Merge one batch; the new state version stores the updated report with the state.
+def index_counts_from_arrivals(
+    spark: SparkSession, landing: str, root: str, spec: StudySpec = COVID_STUDY, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Per start day: diagnosed subjects, distinct index rows and subjects diagnosed for the first time."""
+    used = F.col("patient").isNotNull() & F.col("start").isNotNull()
+    diagnoses = BatchedState(
+        spark, f"{root}/diagnoses", lambda rows: rows.where(used & is_index(rows, spec)).distinct(), DataFrame.distinct
+    )
 
-        A batch applied before changes nothing. Returns the committed version.
-        """
-        return self.state.apply(rows, batch_id)
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        diagnoses.apply(rows, batch)
+        days = diagnoses.read(batch).groupBy("patient", F.col("start").alias("day")).agg(F.count("*").alias("rows"))
+        first = days.groupBy("patient").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_subjects"))
+        counts = days.groupBy("day").agg(F.count("*").alias("diagnosed_subjects"), F.sum("rows").alias("rows"))
+        result = counts.join(first, "day", "left").fillna(0, ["new_subjects"])
+        files.write_table(result, f"{root}/counts")
+
+    process_arrivals(spark, landing, root, on_batch, files_per_batch)
+    return spark.read.parquet(f"{root}/counts")
+
+
+def records_from_arrivals(spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Distinct condition records with their first and last recording time and number of copies."""
+    records = BatchedState(
+        spark,
+        f"{root}/records",
+        lambda rows: rows.groupBy(*RECORD).agg(
+            F.min("recorded").alias("first_recorded"), F.max("recorded").alias("last_recorded"), F.count("*").alias("copies")
+        ),
+        lambda partials: partials.groupBy(*RECORD).agg(
+            F.min("first_recorded").alias("first_recorded"), F.max("last_recorded").alias("last_recorded"), F.sum("copies").alias("copies")
+        ),
+    )
+    process_arrivals(spark, landing, root, records.apply, files_per_batch)
+    return records.read()
 
-    def catch_up(self, batches: list[tuple[str, DataFrame]], per_version: int) -> int:
-        """Apply pending batches in order, up to ``per_version`` of them per state version.
 
-        Each committed version stores the report over every row applied so
-        far; a backlog is cleared in fewer, larger steps.
-        """
-        done = self.applied()
-        todo = [(b, df) for b, df in batches if b not in done]
-        version = self.state.latest_version()
-        for i in range(0, len(todo), per_version):
-            version = self.state.apply_many(todo[i : i + per_version])
-        return version
+def landed_conditions(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Land the rows that ``conditions`` gained since the last run; returns the landing folder and one for job state."""
+    root = output_path(spark, "arrivals", hashlib.sha256(folder.encode()).hexdigest()[:16])
+    land_new_rows(tables.conditions(spark, folder), f"{root}/landing", ARRIVAL_ORDER)
+    return f"{root}/landing", root
 
-    def report(self) -> DataFrame:
-        """The stored report of the latest committed version."""
-        return self.state.report()
 
+def cohort_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort report kept current over the rows that ``conditions`` gains from run to run."""
+    landing, root = landed_conditions(spark, folder)
+    return report_from_arrivals(spark, landing, f"{root}/cohort-report")
 
-class RecordStore:
-    """Upserts of condition batches into one table of distinct records."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.state = RecordMergeState(spark, root)
+def index_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts of confirmed diagnoses kept current over the rows that ``conditions`` gains."""
+    landing, root = landed_conditions(spark, folder)
+    return index_counts_from_arrivals(spark, landing, f"{root}/index-counts")
 
-    def merge(self, batch_id: str, rows: DataFrame) -> int:
-        """Upsert a batch; a batch id merged before leaves the table unchanged."""
-        return self.state.apply(rows, batch_id)
 
-    def records(self) -> DataFrame:
-        return self.state.records()
+def condition_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct records of ``conditions``, with the rows it gained since the last run merged in."""
+    landing, root = landed_conditions(spark, folder)
+    return records_from_arrivals(spark, landing, f"{root}/condition-merge")

@@ -1,414 +1,48 @@
-"""Per-subject study state kept between batches of arriving condition rows.
+"""State that grows batch by batch without being rewritten.
 
-The cohort report depends on the rows only through two kinds of state:
-
-* per subject: indexed, earliest index date, any history, one flag per cohort
-  (ORs and a MIN over its rows);
-* per subject and outcome key (code, description): the latest dated history
-  onset (a MAX), since an outcome exists exactly when that onset is on or
-  after the index date.
-
-Both merge by OR/MIN/MAX, which are associative, commutative and idempotent:
-merging a batch into the state twice, or batches in any order, gives the
-state of the union of their rows. The report is a pure function of the state.
-
-State is stored as immutable versions ``<root>/state/v=<n>``: a batch reads
-the latest committed version, merges its rows and writes the next version;
-Spark's ``_SUCCESS`` marker commits it. Rows of kind ``B`` in a version list
-the batches applied so far, so the ledger commits atomically with the state.
-A stop at any point leaves the last committed version intact, and a rerun
-overwrites the unfinished one.
+Each batch of rows is reduced to a small partial table, and partial tables of
+several batches merge into the one of all their rows. A batch writes only its own
+partial table, to a folder named for its number: a batch replayed after a stop
+replaces that folder and counts once. Every ``FOLD``-th batch also writes the merge of
+all batches so far, so that reading the state takes at most ``FOLD`` tables and one merge.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortlab.operators import cohorts as C
-from cohortlab.operators import outcomes as O
-from cohortlab.operators.events import normalize_events
 from cohortlab.sources import files
-from cohortlab.spec import COVID_STUDY, StudySpec
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder (empty if it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
-class VersionedState:
-    """Immutable versions of a mergeable state table under ``<root>/state``.
-
-    Subclasses define ``schema``, ``batch_state`` (the state of one batch of
-    rows, including a ``kind = 'B'`` ledger row naming the batch) and
-    ``merge`` (collapse a union of states). ``apply`` merges a batch into the
-    latest committed version and commits the result as the next version.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._written: list[int] = []
-        self._applied: tuple[int, set[str]] | None = None
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/state/v={version:08d}"
-
-    def committed_versions(self) -> list[int]:
-        out = []
-        for name in list_names(self.spark, f"{self.root}/state"):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/state/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest_version(self) -> int:
-        versions = self.committed_versions()
-        return versions[-1] if versions else 0
-
-    def schema(self, events: DataFrame | None = None) -> T.StructType:
-        raise NotImplementedError
-
-    def batch_state(self, events: DataFrame, batch_id: str) -> DataFrame:
-        raise NotImplementedError
-
-    def merge(self, state: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def key(self) -> str:
-        """Column to partition stored versions by."""
-        return "patient"
-
-    def read(self, version: int, events: DataFrame | None = None) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema(events))
-        return self.spark.read.parquet(self.version_path(version))
-
-    def applied_batches(self, version: int | None = None) -> set[str]:
-        """Batch ids recorded in ``version`` (default: latest); the ledger is a small table."""
-        version = self.latest_version() if version is None else version
-        if version == 0:
-            return set()
-        if self._applied is not None and self._applied[0] == version:
-            return set(self._applied[1])
-        rows = self.read(version).where(F.col("kind") == "B").select("batch_id").collect()
-        applied = {r["batch_id"] for r in rows}
-        self._applied = (version, applied)
-        return set(applied)
-
-    def finish(self, merged: DataFrame) -> DataFrame:
-        """Rows derived from the merged state and stored with it (none by default)."""
-        return merged
-
-    def apply(self, events: DataFrame, batch_id: str, version: int | None = None) -> int:
-        """Merge one batch into the latest state and commit it as a new version.
-
-        ``version`` fixes the version number (a stream's batch id + 1), and a
-        version already committed is left as it is. Without it, a batch id
-        already recorded in the latest state is skipped and the next free
-        version is used. Returns the latest committed version.
-        """
-        latest = self.latest_version()
-        if version is not None:
-            if version <= latest:
-                return latest
-        elif batch_id in self.applied_batches(latest):
-            return latest
-        return self._commit(latest, latest + 1 if version is None else version, events, [batch_id])
-
-    def apply_many(self, batches: list[tuple[str, DataFrame]]) -> int:
-        """Merge several pending batches, in order, into one new version (catch-up).
-
-        Merging is associative, so the version equals applying the batches
-        one by one; batches already recorded are skipped.
-        """
-        latest = self.latest_version()
-        done = self.applied_batches(latest)
-        todo = [(b, df) for b, df in batches if b not in done]
-        if not todo:
-            return latest
-        rows = todo[0][1]
-        for _, df in todo[1:]:
-            rows = rows.unionByName(df)
-        return self._commit(latest, latest + 1, rows, [b for b, _ in todo])
-
-    def _commit(self, latest: int, new_version: int, events: DataFrame, batch_ids: list[str]) -> int:
-        known = self.applied_batches(latest) if self._applied is not None else None
-        incoming = self.batch_state(events, batch_ids[0])
-        if len(batch_ids) > 1:
-            incoming = incoming.unionByName(_conform(ledger_row(self.spark, batch_ids[1:]), incoming.schema))
-        previous = self.read(latest, events).where(F.col("kind").isin(*self.state_kinds))
-        merged = self.merge(previous.unionByName(incoming))
-        files.write_table(self.finish(merged), self.version_path(new_version))
-        if known is not None:
-            self._applied = (new_version, known | set(batch_ids))
-        self._written.append(new_version)
-        self._forget_old()
-        return new_version
-
-    state_kinds = ("S", "O", "B", "R", "P", "M")
-
-    def _forget_old(self) -> None:
-        """Drop versions this run wrote that are no longer among the latest two."""
-        while len(self._written) > 2:
-            remove_path(self.spark, self.version_path(self._written.pop(0)))
-
-
-def ledger_row(spark: SparkSession, batch_id: str | list[str]) -> DataFrame:
-    """Ledger rows naming the batches a state version includes."""
-    ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
-    return spark.createDataFrame([("B", i) for i in ids], "kind string, batch_id string")
-
-
-class StudyState(VersionedState):
-    """Versioned, mergeable state of a cohort study under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, spec: StudySpec = COVID_STUDY):
-        super().__init__(spark, root)
-        self.spec = spec
-        self.flags = C.flag_names(spec)
-
-    def schema(self, events: DataFrame | None = None) -> T.StructType:
-        code_type = T.LongType()
-        if events is not None:
-            code_type = normalize_events(events, self.spec).schema[self.spec.code_col].dataType
-        return T.StructType(
-            [
-                T.StructField("kind", T.StringType()),
-                T.StructField("patient", T.StringType()),
-                T.StructField("indexed", T.BooleanType()),
-                T.StructField("index_date", T.DateType()),
-                T.StructField("any_history", T.BooleanType()),
-                *[T.StructField(f, T.BooleanType()) for f in self.flags],
-                T.StructField("symptom_code", code_type),
-                T.StructField("symptom_desc", T.StringType()),
-                T.StructField("last_start", T.DateType()),
-                T.StructField("batch_id", T.StringType()),
-                T.StructField("cohort", T.StringType()),
-                T.StructField("cohort_name", T.StringType()),
-                T.StructField("patients_in_cohort", T.LongType()),
-                T.StructField("patients_with_symptom", T.LongType()),
-                T.StructField("percent_patients_with_symptom", T.DoubleType()),
-                T.StructField("rank", T.IntegerType()),
-            ]
-        )
-
-    state_kinds = ("S", "O", "B")
-
-    def batch_state(self, events: DataFrame, batch_id: str) -> DataFrame:
-        """The state contributed by one batch of event rows."""
-        ev = normalize_events(events, self.spec)
-        schema = self.schema(events)
-        subj = C.profile_partials(ev, self.spec).withColumn("kind", F.lit("S"))
-        outc = (
-            O.dated_history(ev, self.spec)
-            .groupBy("patient", "symptom_code", "symptom_desc")
-            .agg(F.max("condition_start_date").alias("last_start"))
-            .withColumn("kind", F.lit("O"))
-        )
-        ledger = ledger_row(self.spark, batch_id)
-        return _conform(subj, schema).unionByName(_conform(outc, schema)).unionByName(_conform(ledger, schema))
-
-    def merge(self, state: DataFrame) -> DataFrame:
-        """Collapse a union of states to one row per subject, outcome key and batch id."""
-        schema = state.schema
-        subj = state.where(F.col("kind") == "S").select("patient", "indexed", "index_date", "any_history", *self.flags)
-        subj = C.merge_profile_partials(subj, self.spec).withColumn("kind", F.lit("S"))
-        outc = (
-            state.where(F.col("kind") == "O")
-            .groupBy("patient", "symptom_code", "symptom_desc")
-            .agg(F.max("last_start").alias("last_start"))
-            .withColumn("kind", F.lit("O"))
-        )
-        ledger = state.where(F.col("kind") == "B").select("kind", "batch_id").distinct()
-        return _conform(subj, schema).unionByName(_conform(outc, schema)).unionByName(_conform(ledger, schema))
-
-    def report_of(self, state: DataFrame) -> DataFrame:
-        """The cohort report (with rank) as a function of merged state rows."""
-        subj = state.where(F.col("kind") == "S").select("patient", "indexed", "index_date", "any_history", *self.flags)
-        members = C.members(C.finish_profile(subj, self.spec), self.spec)
-        sizes = C.cohort_sizes(members)
-        outcomes = (
-            state.where(F.col("kind") == "O")
-            .select("patient", "symptom_code", "symptom_desc", "last_start")
-            .join(members.where(F.col("index_date").isNotNull()), on="patient")
-            .where(F.col("last_start") >= F.col("index_date"))
-        )
-        return O.top_outcomes(O.outcome_counts(outcomes, sizes), self.spec.top_k)
-
-    def finish(self, merged: DataFrame) -> DataFrame:
-        """Store the report of the merged state (kind ``R``) in the same version."""
-        report = self.report_of(merged).withColumn("kind", F.lit("R"))
-        return merged.unionByName(_conform(report, merged.schema))
-
-    def report(self, version: int | None = None) -> DataFrame:
-        """The stored report of ``version`` (default: latest), ordered by cohort and rank."""
-        version = self.latest_version() if version is None else version
-        rows = self.read(version).where(F.col("kind") == "R")
-        return rows.orderBy("cohort", "rank").select(*O.REPORT_COLUMNS)
-
-    def write_report(self, path: str, version: int | None = None) -> None:
-        """Replace the report published at ``path`` with the stored report of ``version``."""
-        files.write_table(self.report(version).coalesce(1), path)
-
-
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    cols = []
-    for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
-CONDITION_RECORD_KEY = ["patient", "encounter", "start", "stop", "code", "description"]
-CONDITION_COLUMNS = ["start", "stop", "patient", "encounter", "code", "description", "recorded"]
-
-
-class IndexCountsState(VersionedState):
-    """State of the daily counts of index diagnoses.
-
-    Kind ``R``: the distinct index-code rows seen so far (whole rows, so a
-    repeated row is kept once). Kind ``P``: each subject's earliest index day.
-    Both merge idempotently (set union and MIN).
-    """
-
-    def __init__(self, spark: SparkSession, root: str, spec: StudySpec = COVID_STUDY):
-        super().__init__(spark, root)
-        self.spec = spec
-
-    def schema(self, events: DataFrame | None = None) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField("kind", T.StringType()),
-                T.StructField("start", T.DateType()),
-                T.StructField("stop", T.DateType()),
-                T.StructField("patient", T.StringType()),
-                T.StructField("encounter", T.StringType()),
-                T.StructField("code", T.LongType()),
-                T.StructField("description", T.StringType()),
-                T.StructField("recorded", T.TimestampNTZType()),
-                T.StructField("first_day", T.DateType()),
-                T.StructField("batch_id", T.StringType()),
-            ]
-        )
-
-    def batch_state(self, events: DataFrame, batch_id: str) -> DataFrame:
-        from cohortlab.operators.events import is_index
-
-        schema = self.schema()
-        used = events.where(
-            F.col("patient").isNotNull() & F.col("start").isNotNull() & is_index(events, self.spec)
-        ).select(*CONDITION_COLUMNS)
-        rows = used.dropDuplicates(CONDITION_COLUMNS).withColumn("kind", F.lit("R"))
-        firsts = used.groupBy("patient").agg(F.min("start").alias("first_day")).withColumn("kind", F.lit("P"))
-        ledger = ledger_row(self.spark, batch_id)
-        return _conform(rows, schema).unionByName(_conform(firsts, schema)).unionByName(_conform(ledger, schema))
-
-    def merge(self, state: DataFrame) -> DataFrame:
-        schema = state.schema
-        rows = state.where(F.col("kind") == "R").dropDuplicates(["kind", *CONDITION_COLUMNS])
-        firsts = (
-            state.where(F.col("kind") == "P").groupBy("patient").agg(F.min("first_day").alias("first_day"))
-        ).withColumn("kind", F.lit("P"))
-        ledger = state.where(F.col("kind") == "B").select("kind", "batch_id").distinct()
-        return _conform(rows, schema).unionByName(_conform(firsts, schema)).unionByName(_conform(ledger, schema))
-
-    def counts(self, version: int | None = None) -> DataFrame:
-        """``day, diagnosed_subjects, rows, new_subjects`` over all rows merged so far."""
-        version = self.latest_version() if version is None else version
-        state = self.read(version)
-        per_day = (
-            state.where(F.col("kind") == "R")
-            .groupBy(F.col("start").alias("day"))
-            .agg(F.count_distinct("patient").alias("diagnosed_subjects"), F.count(F.lit(1)).alias("rows"))
-        )
-        new = (
-            state.where(F.col("kind") == "P")
-            .groupBy(F.col("first_day").alias("day"))
-            .agg(F.count(F.lit(1)).alias("new_subjects"))
-        )
-        return per_day.join(new, on="day", how="left").select(
-            "day", "diagnosed_subjects", "rows", F.coalesce("new_subjects", F.lit(0)).alias("new_subjects")
-        )
-
-
-class RecordMergeState(VersionedState):
-    """A stored table of distinct condition records with first/last recording time and copies.
-
-    Unlike the other states, copies add up, so the ledger of applied batch
-    ids is what keeps a repeated batch from counting twice.
-    """
-
-    def schema(self, events: DataFrame | None = None) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField("kind", T.StringType()),
-                T.StructField("patient", T.StringType()),
-                T.StructField("encounter", T.StringType()),
-                T.StructField("start", T.DateType()),
-                T.StructField("stop", T.DateType()),
-                T.StructField("code", T.LongType()),
-                T.StructField("description", T.StringType()),
-                T.StructField("first_recorded", T.TimestampNTZType()),
-                T.StructField("last_recorded", T.TimestampNTZType()),
-                T.StructField("copies", T.LongType()),
-                T.StructField("batch_id", T.StringType()),
-            ]
-        )
-
-    def batch_state(self, events: DataFrame, batch_id: str) -> DataFrame:
-        schema = self.schema()
-        recs = (
-            events.groupBy(*CONDITION_RECORD_KEY)
-            .agg(
-                F.min("recorded").alias("first_recorded"),
-                F.max("recorded").alias("last_recorded"),
-                F.count(F.lit(1)).alias("copies"),
-            )
-            .withColumn("kind", F.lit("M"))
-        )
-        return _conform(recs, schema).unionByName(_conform(ledger_row(self.spark, batch_id), schema))
-
-    def merge(self, state: DataFrame) -> DataFrame:
-        schema = state.schema
-        recs = (
-            state.where(F.col("kind") == "M")
-            .groupBy(*CONDITION_RECORD_KEY)
-            .agg(
-                F.min("first_recorded").alias("first_recorded"),
-                F.max("last_recorded").alias("last_recorded"),
-                F.sum("copies").alias("copies"),
-            )
-            .withColumn("kind", F.lit("M"))
-        )
-        ledger = state.where(F.col("kind") == "B").select("kind", "batch_id").distinct()
-        return _conform(recs, schema).unionByName(_conform(ledger, schema))
 
-    def records(self, version: int | None = None) -> DataFrame:
-        version = self.latest_version() if version is None else version
-        return self.read(version).where(F.col("kind") == "M").select(
-            *CONDITION_RECORD_KEY, "first_recorded", "last_recorded", "copies"
-        )
+FOLD = 16
+
+
+class BatchedState:
+    """A merged table kept under ``root`` as partial tables of batches 0, 1, 2, ..."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partial: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self.spark, self.root, self.partial, self.merge = spark, root, partial, merge
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch; batches come in order, and the latest may be repeated."""
+        files.write_table(self.partial(rows), f"{self.root}/batch-{batch}")
+        if (batch + 1) % FOLD == 0:
+            files.write_table(self.read(batch), f"{self.root}/before-{batch + 1}")
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The merged table after ``batch`` (default: the latest one)."""
+        if batch is None:
+            names = files.list_names(self.spark, self.root)
+            batch = max(int(n.removeprefix("batch-")) for n in names if n.startswith("batch-"))
+        folded = batch - batch % FOLD
+        parts = [f"{self.root}/batch-{i}" for i in range(folded, batch + 1)]
+        if folded:
+            parts.append(f"{self.root}/before-{folded}")
+        return self.merge(self.spark.read.parquet(*parts))

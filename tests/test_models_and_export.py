@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -33,11 +34,12 @@ def test_admission_risk_is_calibrated_per_cohort(spark, folder, tmp_path):
 
 
 def test_outcome_matrix_marks_member_outcomes(spark, folder):
-    df = matrix.subject_outcome_matrix(spark, folder, n_codes=5)
+    df = matrix.subject_outcome_matrix(spark, folder, share=0.001)
     code_cols = [c for c in df.columns if c.startswith("code_")]
-    assert len(code_cols) == 5
     s = study.study_of(spark, folder)
     pairs = {(r[0], r[2]) for r in s.member_outcome_codes().collect()}
+    frequent = {code for code, n in Counter(code for _, code in pairs).items() if n >= 0.001 * s.members.count()}
+    assert {int(c[5:]) for c in code_cols} == frequent and len(frequent) > 20
     rows = df.collect()
     assert len(rows) == s.members.count()
     for r in rows:

@@ -1,5 +1,4 @@
-"""Stateful jobs: the stream and incremental report equal the batch report, and
-replays, repeats and restarts change nothing."""
+"""Results kept current over arriving rows equal those of one batch over all rows."""
 
 from __future__ import annotations
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans.study import CohortStudy
 from cohortlab.sources import tables
-from cohortlab.streaming.jobs import IncrementalReport, RecordStore, run_index_counts_stream, run_report_stream
+from cohortlab.streaming import jobs, state
 from cohortlab.testing import diff_rows
 
 
@@ -19,98 +18,54 @@ def conditions(spark, data_dir):
     return tables.conditions(spark, f"{data_dir}/odd").cache()
 
 
-def _parts(conditions, n=3):
-    """The table cut into ``n`` arrival batches by recording time."""
-    bounds = conditions.select(F.percentile_approx("recorded", [i / n for i in range(1, n)], 1000)).first()[0]
-    edges = [None, *bounds, None]
-    out = []
-    for lo, hi in zip(edges, edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("recorded") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("recorded") <= F.lit(hi))
-        out.append(conditions.where(cond))
-    return out
-
-
 def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_incremental_equals_batch_and_ignores_repeats(spark, conditions, scratch):
-    want = _rows(CohortStudy(conditions).report)
-    job = IncrementalReport(spark, os.path.join(scratch, "inc"))
-    parts = _parts(conditions)
-    for i, part in enumerate(parts):
-        job.apply(f"b{i}", part)
-    assert _rows(job.report()) == want
-    version = job.state.latest_version()
-    assert job.apply("b1", parts[1]) == version
-    assert job.applied() == {"b0", "b1", "b2"}
-    resumed = IncrementalReport(spark, os.path.join(scratch, "inc"))
-    assert resumed.applied() == {"b0", "b1", "b2"}
-    assert _rows(resumed.report()) == want
-
-
-def test_catch_up_equals_one_by_one(spark, conditions, scratch):
-    parts = _parts(conditions, 4)
-    job = IncrementalReport(spark, os.path.join(scratch, "catch"))
-    job.catch_up([(f"d{i}", p) for i, p in enumerate(parts)], per_version=3)
-    assert job.state.latest_version() == 2
-    assert _rows(job.report()) == _rows(CohortStudy(conditions).report)
-
-
-def test_state_merge_is_order_free(spark, conditions, scratch):
-    parts = _parts(conditions)
-    a = IncrementalReport(spark, os.path.join(scratch, "a"))
-    b = IncrementalReport(spark, os.path.join(scratch, "b"))
-    for i in (0, 1, 2):
-        a.apply(f"p{i}", parts[i])
-    for i in (2, 0, 1):
-        b.apply(f"p{i}", parts[i])
-    assert _rows(a.report()) == _rows(b.report())
-
-
-def _landing(conditions, scratch):
-    landing = os.path.join(scratch, "landing")
-    for i, part in enumerate(_parts(conditions)):
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"batch={i}"))
-    return os.path.join(landing, "batch=*")
-
-
-def test_report_stream_equals_batch_and_restarts(spark, conditions, scratch):
-    landing = _landing(conditions, scratch)
-    root = os.path.join(scratch, "stream")
-    got = _rows(run_report_stream(spark, landing, conditions.schema, root))
-    want = _rows(CohortStudy(conditions).report)
-    assert got == want
-    again = _rows(run_report_stream(spark, landing, conditions.schema, root))
-    assert again == want
-
-
-def test_index_counts_stream_equals_direct_counts(spark, conditions, scratch):
-    landing = _landing(conditions, scratch)
-    got = run_index_counts_stream(spark, landing, conditions.schema, os.path.join(scratch, "idx"))
-    used = conditions.where(
-        (F.col("code") == 840539006) & F.col("patient").isNotNull() & F.col("start").isNotNull()
-    )
-    per_day = used.distinct().groupBy(F.col("start").alias("day")).agg(
-        F.count_distinct("patient").alias("d"), F.count("*").alias("r")
-    )
+def _report(conditions):
+    return CohortStudy(conditions).report
+
+
+def _index_counts(conditions):
+    used = conditions.where("code = 840539006 AND patient IS NOT NULL AND start IS NOT NULL")
+    per_day = used.distinct().groupBy(F.col("start").alias("day")).agg(F.count_distinct("patient").alias("d"), F.count("*").alias("r"))
     first = used.groupBy("patient").agg(F.min("start").alias("day")).groupBy("day").agg(F.count("*").alias("n"))
-    want = per_day.join(first, "day", "left").select("day", "d", "r", F.coalesce("n", F.lit(0)))
-    assert not diff_rows(_rows(got), _rows(want))
-
-
-def test_record_merge_counts_each_row_once(spark, conditions, scratch):
-    parts = _parts(conditions)
-    store = RecordStore(spark, os.path.join(scratch, "rec"))
-    for i in (2, 0, 1):
-        store.merge(f"m{i}", parts[i])
-    store.merge("m0", parts[0])
-    key = ["patient", "encounter", "start", "stop", "code", "description"]
-    want = conditions.groupBy(*key).agg(
-        F.min("recorded"), F.max("recorded"), F.count("*")
+    return per_day.join(first, "day", "left").select("day", "d", "r", F.coalesce("n", F.lit(0)))
+
+
+def _records(conditions):
+    return conditions.groupBy(*jobs.RECORD).agg(F.min("recorded"), F.max("recorded"), F.count("*"))
+
+
+@pytest.mark.parametrize(
+    "query, batch_form",
+    [(jobs.cohort_report_stream, _report), (jobs.index_counts_stream, _index_counts), (jobs.condition_merge, _records)],
+)
+def test_results_follow_a_growing_table(spark, conditions, scratch, query, batch_form):
+    table = os.path.join(scratch, "conditions.parquet")
+    middle = conditions.select(F.percentile_approx("recorded", 0.5)).first()[0]  # in the middle of a day
+    early = conditions.where(F.col("recorded") <= F.lit(middle))
+    for rows in (early, conditions, conditions):
+        rows.write.mode("overwrite").parquet(table)
+        spark.catalog.refreshByPath(table)
+        assert not diff_rows(_rows(query(spark, scratch)), _rows(batch_form(rows)))
+
+
+def test_many_small_batches_fold_into_one_state(spark, conditions, scratch, monkeypatch):
+    monkeypatch.setattr(state, "FOLD", 2)
+    landing = os.path.join(scratch, "landing")
+    conditions.repartition(5).write.parquet(landing)
+    got = jobs.records_from_arrivals(spark, landing, os.path.join(scratch, "records"), files_per_batch=1)
+    assert not diff_rows(_rows(got), _rows(_records(conditions)))
+    report = jobs.report_from_arrivals(spark, landing, os.path.join(scratch, "report"), files_per_batch=1)
+    assert _rows(report) == _rows(_report(conditions))
+    assert os.path.exists(os.path.join(scratch, "records", "records", "before-4"))
+
+
+def test_a_repeated_batch_counts_once(spark, conditions, scratch):
+    sums = state.BatchedState(
+        spark, scratch, lambda rows: rows.agg(F.count("*").alias("n")), lambda partials: partials.agg(F.sum("n").alias("n"))
     )
-    assert not diff_rows(_rows(store.records()), _rows(want))
+    for batch in (0, 1, 1):
+        sums.apply(conditions, batch)
+    assert sums.read().first()["n"] == 2 * conditions.count()
