@@ -164,9 +164,10 @@ def cohort_costs(spark: SparkSession, folder: str) -> DataFrame:
     study = study_of(spark, folder).keep_members()
     counted = (
         member_encounters(spark, folder, study, 30)
+        .dropDuplicates(["cohort", "id"])
         .groupBy("cohort")
         .agg(
-            F.count_distinct("id").alias("encounters"),
+            F.count("id").alias("encounters"),
             F.sum("total_claim_cost").alias("total_cost"),
             F.sum("payer_coverage").alias("covered"),
         )

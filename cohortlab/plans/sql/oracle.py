@@ -238,7 +238,7 @@ SELECT s.cohort, s.cohort_name, s.patients_in_cohort AS members,
        COALESCE(SUM(e.total_claim_cost), 0) AS total_cost,
        COALESCE(SUM(e.payer_coverage), 0) AS covered,
        COALESCE(SUM(e.total_claim_cost), 0) / s.patients_in_cohort AS cost_per_member
-FROM sizes s LEFT JOIN enc e ON e.cohort = s.cohort
+FROM sizes s LEFT JOIN (SELECT DISTINCT ON (cohort, id) * FROM enc) e ON e.cohort = s.cohort
 GROUP BY s.cohort, s.cohort_name, s.patients_in_cohort
 """,
     _ENCOUNTERS_30,
