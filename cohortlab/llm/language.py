@@ -16,6 +16,9 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cohortlab.llm.rows import hold, release
 
 UNKNOWN = "und"
 SAMPLES, SAMPLE_CHARS = 256, 256
@@ -44,8 +47,8 @@ def language_samples(labelled: DataFrame, id_col: str, text_col: str, lang_col:
     return {lang: " ".join(words).encode() for lang, words in found.items()}
 
 
-def classifier(samples: dict[str, bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (id, text) to (id, lang_pred, score)."""
+def classifier(samples: dict[str, bytes], key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (key, text) to (key, lang_pred, score)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -67,7 +70,7 @@ def classifier(samples: dict[str, bytes]) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             found = [predict(text.as_py()) for text in batch.column(1)]
             columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "lang_pred", "score"])
 
     return run
 
@@ -82,10 +85,22 @@ def languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     where no language could be learned. Repeated rows are predicted each.
     """
     samples = language_samples(docs.where(learn), id_col, text_col, lang_col)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(classifier(samples), f"id {texts.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    return classified(docs.select(id_col, F.col(text_col).alias("text")), samples)
+
+
+def in_known_language(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``languages`` accepts. Each is judged by its own text, whatever its id."""
+    samples = language_samples(docs.where(learn), id_col, text_col, lang_col)
+    return release(classified(hold(docs, text=F.col(text_col)), samples).where("accepted"))
+
+
+def classified(texts: DataFrame, samples: dict[str, bytes]) -> DataFrame:
+    """``texts`` (any column, text) as that column with (lang_pred, score, accepted)."""
+    key = texts.schema[0]
+    schema = T.StructType([T.StructField(key.name, key.dataType)]).add("lang_pred", T.StringType()).add("score", T.DoubleType())
+    found = texts.mapInArrow(classifier(samples, key.name), schema)
     accepted = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_MARGIN)
-    return found.select(F.col("id").alias(id_col), "lang_pred", "score", accepted.alias("accepted"))
+    return found.withColumn("accepted", accepted)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is written as
 Parquet and read again for the next stage. All but the last return the columns of
 ``documents``; the last tells where each piece of a document lies in the training
-sequences.
+sequences. Ids may be missing or repeated: the first stage numbers its rows, and the
+stages that look for duplicates choose rows by that ``row_id``.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.llm.exact_duplicates import exact_duplicates
-from cohortlab.llm.language import held_out, languages
+from cohortlab.llm.language import held_out, in_known_language
 from cohortlab.llm.mixing import mix_documents, word_count
 from cohortlab.llm.near_duplicates import near_duplicates
 from cohortlab.llm.packing import pack_documents
@@ -21,23 +23,27 @@ from cohortlab.session import output_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is a close call."""
-    return chosen(docs, languages(docs, ~held_out()).where("accepted"))
+    """Drop documents without letters and those whose language is a close call; number the others."""
+    return in_known_language(docs, ~held_out()).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return chosen(docs, exact_duplicates(docs).where("kept"))
+    """Keep one document of each text, the one with the largest id."""
+    keyed = docs.withColumn("key", F.struct("doc_id", "row_id"))
+    return chosen(docs, exact_duplicates(keyed, id_col="key").where("kept").select("key.row_id"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return chosen(docs, near_duplicates(docs).where("kept"))
+    """Keep one document of each group that shares 80 % of its five-word shingles, the one with the smallest id."""
+    groups = near_duplicates(docs, id_col="row_id").join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    return chosen(docs, groups.agg(first.alias("first")).select("first.row_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its share of the mix; documents of wanted sources repeat up to three times."""
-    return mix_documents(docs, word_count()).select(docs.columns)
+    named = docs.withColumn("row_id", F.coalesce("doc_id", "row_id"))  # rows without an id are drawn one by one, too
+    return mix_documents(named, word_count(), id_col="row_id").select(docs.drop("row_id").columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +51,9 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return pack_documents(docs)
 
 
-def chosen(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each id in ``marks``; a row without an id can't be chosen."""
-    return docs.join(marks.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+def chosen(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_id`` is in ``rows``."""
+    return docs.join(rows, "row_id", "left_semi")
 
 
 STAGES = [

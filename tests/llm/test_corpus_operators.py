@@ -219,6 +219,29 @@ def test_quality_measures_and_rule_order(spark, docs, empty):
     assert quality.quality(empty).count() == 0
 
 
+def test_pipeline_filters_judge_rows_not_ids(spark, scratch):
+    # Made up for the test: rows without an id, and ids that stand for two texts, one of them rejected.
+    rows = [
+        (None, prose(1)),
+        (None, prose(2)),
+        (None, prose(2)),
+        (1, prose(3)),
+        (1, prose(4)),
+        (2, prose(5)),
+        (2, "12 34"),
+        (3, prose(6)),
+        (3, prose(3)),
+        (4, prose(7)),
+        (4, prose(6) + " omega"),
+    ]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], SCHEMA)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect())
+    assert kept == sorted([(0, prose(1)), (0, prose(2)), (3, prose(3)), (1, prose(4)), (2, prose(5)), (3, prose(6)), (4, prose(7))])
+
+
 def test_pipeline_runs_on_odd_rows(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     placed = corpus_pipeline.run(spark, scratch)
