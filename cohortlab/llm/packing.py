@@ -176,10 +176,17 @@ def read_vocabulary(name: str = VOCABULARY, folder: str | None = None) -> str:
 
 
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of the ``documents`` lies in sequences of 2,048 tokens."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Where each piece of the ``documents`` lies in sequences of 2,048 tokens, with a checksum of its token ids."""
+    placed = packed(token_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_vocabulary()).drop("ids"))
+    return placed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    placed = packed(token_pieces(docs, read_vocabulary()).drop("ids"))
-    return placed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """Rows (doc_id, piece, start, length, sequence_id, offset, ids): ``docs`` as token ids, placed in sequences of 2,048.
+
+    ``sequences`` joins them. Places are found without the ids, which are moved only once.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    pieces = token_pieces(docs, read_vocabulary()).withColumn("key", F.monotonically_increasing_id()).checkpoint()
+    placed = packed(pieces.select("key", "id", "piece", "start", "length"))
+    return pieces.select("key", "ids").join(placed, "key").select(F.col("id").alias("doc_id"), "piece", "start", "length", "sequence_id", "offset", "ids")

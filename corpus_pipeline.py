@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is written as
 Parquet and read again for the next stage. All but the last return the columns of
-``documents``; the last tells where each piece of a document lies in the training
-sequences. Ids may be missing or repeated: the first stage numbers its rows, and the
+``documents``; the last returns the token ids of each piece of a document and its place
+in the training sequences. Ids may be missing or repeated: the first stage numbers its rows, and the
 stages that look for duplicates choose rows by that ``row_id``.
 """
 

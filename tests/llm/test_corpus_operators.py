@@ -246,3 +246,17 @@ def test_pipeline_runs_on_odd_rows(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     placed = corpus_pipeline.run(spark, scratch)
     assert {r["doc_id"] for r in placed.collect()} <= {2, 3, 4, 5, 10, 11}
+
+
+def test_pipeline_returns_the_token_ids_of_whole_texts(spark, scratch):
+    from tokenizers import Tokenizer
+
+    texts = [prose(i, 3000 if i == 1 else 50) for i in range(1, 9)]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in enumerate(texts)], SCHEMA)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    joined = packing.sequences(corpus_pipeline.run(spark, scratch)).collect()
+    found = b"".join(bytes(r["ids"]) for r in joined)
+    tokenizer = Tokenizer.from_str(packing.read_vocabulary())
+    want = [np.array(tokenizer.encode(text, add_special_tokens=False).ids + [0], dtype="<u4").tobytes() for text in texts]
+    assert len(found) == sum(map(len, want)) and all(len(r["ids"]) <= 4 * packing.SEQUENCE for r in joined)
+    assert all(ids in found for ids in want[1:])
