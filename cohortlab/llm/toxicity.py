@@ -1,9 +1,10 @@
 """Toxicity scored by a weighted grammar of clauses.
 
-A text becomes a string of symbols, one for each word: insult, threat, target, negation,
+A text becomes a string of symbols, mostly one for each word: insult, threat, target, negation,
 report or other, with clause ends between them. Transducers then rewrite it one after
 another: an insult that is negated or reported turns into a milder symbol, one that
-stands with a person addressed into a graver one. What counts in the end are the
+stands with a person addressed into a graver one. A threat needs a target in its clause,
+before or after it, as languages differ in their word order. What counts in the end are the
 clauses that each kind of symbol is found in, not single words.
 
 Which words and word beginnings insult, and what each kind of clause weighs, is learned
@@ -61,15 +62,15 @@ class Grammar:
             (re.compile(r"r[^.]*[Ii][^.]*"), lambda m: re.sub("[Ii]", "q", m[0])),
             (re.compile(r"n[^.]{0,2}[Ii]"), lambda m: m[0][:-1] + "x"),
             (re.compile(r"y[^.]{0,4}[Ii]"), lambda m: m[0][:-1] + ("A" if m[0][-1] == "I" else "a")),
-            (re.compile(r"t(?![^.]{0,4}y)"), lambda m: OTHER),
+            (re.compile(r"(?<![^.])[^.yt]*t[^.y]*(?![^.])"), lambda m: m[0].replace("t", OTHER)),  # clauses without a target
         ]
 
     def symbol(self, word: str) -> str:
         bare = clean(word)
-        symbol = self.closed.get(bare)
-        if symbol is None:
+        symbol = self.closed.get(bare, "")
+        if symbol in ("", SYMBOLS["threat"]):  # a threat can insult as well
             weight = max((self.insults.get(t, 0.0) for t in terms(bare)), default=0.0)
-            symbol = GRAVE if weight >= GRAVE_WEIGHT else MILD if weight else OTHER
+            symbol = (GRAVE if weight >= GRAVE_WEIGHT else MILD if weight else "") + symbol or OTHER
         symbol += END if word[-1] in ".;:!?" else ""
         if len(self.known) < 500_000:
             self.known[word] = symbol

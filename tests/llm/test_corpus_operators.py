@@ -208,6 +208,18 @@ def test_toxicity_learns_words_and_spares_reported_ones(spark):
     assert toxicity.toxicity(labelled.limit(0), labelled.limit(0), F.lit(True)).count() == 0
 
 
+# Made up for the test.
+@pytest.mark.parametrize("threat", ["i will kill you", "ich werde dich töten", "je vais te tuer", "te voy a matar"])
+def test_threats_count_in_every_word_order(threat):
+    clean = toxicity.Grammar({}).features("a b c d. e f g")
+    found = dict(zip(toxicity.KINDS, toxicity.Grammar({}).features(f"a b. {threat}. e f g")))
+    assert found["t"] > 0 and sum(clean[:-1]) == 0
+    verb = next(w for w in threat.split() if w in toxicity.CLOSED_CLASSES["threat"].split())
+    assert sum(toxicity.Grammar({}).features(f"you a. b {verb} c. you d")[:-1]) == 0  # the target is in another clause
+    learned = dict(zip(toxicity.KINDS, toxicity.Grammar({verb: 9.0}).features(f"a {verb} b")))
+    assert learned["I"] > 0 and learned["t"] == 0
+
+
 def test_quality_measures_and_rule_order(spark, docs, empty):
     text = "a b c x a b c\nline one\n\nline one\n#é"
     row = quality.quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
