@@ -28,10 +28,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     With a schema, columns are found by their header name in any case and order, further
     columns are ignored and a value that doesn't fit its type is NULL; one pass over the
     data. Files read together share one header. Without a schema Spark infers types, which
-    costs an extra pass. An empty field is NULL, a quoted one the empty string.
+    costs an extra pass. An empty field is NULL, a quoted one the empty string. Quoted
+    fields keep their line breaks, for which each file is read by one task; only where all
+    lines end in CRLF, a CRLF inside a field becomes LF.
     """
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")

@@ -6,6 +6,7 @@ import glob
 import gzip
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from cohortlab.plans import export, study
@@ -71,3 +72,17 @@ def test_gzipped_csv_with_any_case_header(spark, scratch):
     df = files.read_csv(spark, path)
     report = study.CohortStudy(df).report.collect()
     assert [(r["cohort"], r["symptom_code"], r["patients_with_symptom"]) for r in report] == [("D", 386661006, 1)]
+
+
+@pytest.mark.parametrize("name,opened", [("conditions.csv", open), ("conditions.csv.gz", gzip.open)])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_keeps_line_breaks_in_quoted_fields(spark, scratch, name, opened, end):
+    # A made-up extract whose descriptions hold line breaks.
+    found = ["Fever\n(finding)", 'Cough\r\n"dry"\n\nat night', "Chill"]
+    rows = [f'2020-03-0{i},,p{i},e1,{i},"{text.replace(chr(34), chr(34) * 2)}"' for i, text in enumerate(found, 1)]
+    path = os.path.join(scratch, name)
+    with opened(path, "wt", encoding="utf-8", newline="") as fh:
+        fh.write(end.join(["START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION", *rows, ""]))
+    df = files.read_csv(spark, path, files.CONDITION_EXTRACT_SCHEMA)
+    want = [text.replace(end, "\n") for text in found]
+    assert [(r["CODE"], r["DESCRIPTION"]) for r in df.orderBy("CODE").collect()] == list(enumerate(want, 1))
