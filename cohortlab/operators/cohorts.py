@@ -33,8 +33,8 @@ def profile_partials(events: DataFrame, spec: StudySpec) -> DataFrame:
 
     Columns: ``patient, indexed, index_date, any_history, <one flag per
     cohort>``. Every column is an OR or a MIN over the subject's events, so
-    partials of disjoint (or even overlapping) batches of events merge with
-    ``merge_profile_partials`` into the partials of their union: merging is
+    partials of disjoint (or even overlapping) batches of events merge by
+    ``profile_merges`` into the partials of their union: merging is
     associative, commutative and idempotent.
     """
     s, d, c = spec.subject_col, spec.date_col, spec.code_col
@@ -52,15 +52,10 @@ def profile_partials(events: DataFrame, spec: StudySpec) -> DataFrame:
     return events.where(F.col(s).isNotNull()).groupBy(F.col(s).alias("patient")).agg(*aggs)
 
 
-def merge_profile_partials(partials: DataFrame, spec: StudySpec) -> DataFrame:
-    """Combine several partial rows per subject into one."""
-    flags = flag_names(spec)
-    return partials.groupBy("patient").agg(
-        F.max("indexed").alias("indexed"),
-        F.min("index_date").alias("index_date"),
-        F.max("any_history").alias("any_history"),
-        *[F.max(f).alias(f) for f in flags],
-    )
+def profile_merges(spec: StudySpec) -> dict[str, Column]:
+    """For each column of the partials, the aggregate that combines several rows of one subject."""
+    ors = ["indexed", "any_history", *flag_names(spec)]
+    return {"index_date": F.min("index_date")} | {name: F.max(name) for name in ors}
 
 
 def finish_profile(partials: DataFrame, spec: StudySpec) -> DataFrame:

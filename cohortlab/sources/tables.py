@@ -17,6 +17,7 @@ TABLES = (
     "medications",
     "condition_codes",
     "condition_lines",
+    "condition_deliveries",
 )
 
 
@@ -56,3 +57,7 @@ def condition_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def condition_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "condition_lines")
+
+
+def condition_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "condition_deliveries")

@@ -1,7 +1,7 @@
 """Results kept current while condition rows arrive.
 
 Each job is a Structured Streaming query over a folder where condition files land. A
-micro-batch is added to the job's state, from which the result is written anew. Progress
+micro-batch is merged into the job's state, from which the result is written anew. Progress
 lives in the stream's checkpoint, so a restart resumes with the first file not yet
 processed. Nothing depends on the order of rows, so late ones count in full.
 """
@@ -21,7 +21,7 @@ from cohortlab.session import output_path
 from cohortlab.sources import files, tables
 from cohortlab.spec import COVID_STUDY, StudySpec
 from cohortlab.streaming.arrivals import land_new_rows
-from cohortlab.streaming.state import BatchedState
+from cohortlab.streaming.state import MergedTable
 
 FILES_PER_BATCH = 100
 RECORD = ["patient", "encounter", "start", "stop", "code", "description"]
@@ -38,6 +38,12 @@ def process_arrivals(
     stream.trigger(availableNow=True).start().awaitTermination()
 
 
+def apply_once(table: MergedTable, rows: DataFrame, batch: int) -> None:
+    """Merge a micro-batch into ``table`` unless it was merged before a stop."""
+    if str(batch) not in table.state().applied:
+        table.apply(rows, [str(batch)])
+
+
 def report_from_arrivals(
     spark: SparkSession, landing: str, root: str, spec: StudySpec = COVID_STUDY, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -47,24 +53,15 @@ def report_from_arrivals(
     outcome exists exactly if that onset isn't before the index date.
     """
     outcome = ["patient", "symptom_code", "symptom_desc"]
-    subjects = BatchedState(
-        spark,
-        f"{root}/subjects",
-        lambda rows: C.profile_partials(normalize_events(rows, spec), spec),
-        lambda partials: C.merge_profile_partials(partials, spec),
-    )
-    onsets = BatchedState(
-        spark,
-        f"{root}/onsets",
-        lambda rows: O.dated_history(normalize_events(rows, spec), spec).groupBy(*outcome).agg(F.max("condition_start_date").alias("last_start")),
-        lambda partials: partials.groupBy(*outcome).agg(F.max("last_start").alias("last_start")),
-    )
+    subjects = MergedTable(spark, f"{root}/subjects", ["patient"], C.profile_merges(spec))
+    onsets = MergedTable(spark, f"{root}/onsets", outcome, {"last_start": F.max("last_start")})
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        subjects.apply(rows, batch)
-        onsets.apply(rows, batch)
-        members = C.members(C.finish_profile(subjects.read(batch), spec), spec).persist()
-        outcomes = onsets.read(batch).join(members, "patient").where("last_start >= index_date")
+        events = normalize_events(rows, spec)
+        apply_once(subjects, C.profile_partials(events, spec), batch)
+        apply_once(onsets, O.dated_history(events, spec).withColumnRenamed("condition_start_date", "last_start"), batch)
+        members = C.members(C.finish_profile(subjects.read(), spec), spec).persist()
+        outcomes = onsets.read().join(members, "patient").where("last_start >= index_date")
         top = O.top_outcomes(O.outcome_counts(outcomes, C.cohort_sizes(members)), spec.top_k)
         report = top.orderBy("cohort", "rank").select(*O.REPORT_COLUMNS)
         files.write_table(report.coalesce(1), f"{root}/report")  # a few rows per cohort
@@ -79,13 +76,11 @@ def index_counts_from_arrivals(
 ) -> DataFrame:
     """Per start day: diagnosed subjects, distinct index rows and subjects diagnosed for the first time."""
     used = F.col("patient").isNotNull() & F.col("start").isNotNull()
-    diagnoses = BatchedState(
-        spark, f"{root}/diagnoses", lambda rows: rows.where(used & is_index(rows, spec)).distinct(), DataFrame.distinct
-    )
+    diagnoses = MergedTable(spark, f"{root}/diagnoses", spark.read.parquet(landing).columns, {})
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        diagnoses.apply(rows, batch)
-        days = diagnoses.read(batch).groupBy("patient", F.col("start").alias("day")).agg(F.count("*").alias("rows"))
+        apply_once(diagnoses, rows.where(used & is_index(rows, spec)), batch)
+        days = diagnoses.read().groupBy("patient", F.col("start").alias("day")).agg(F.count("*").alias("rows"))
         first = days.groupBy("patient").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_subjects"))
         counts = days.groupBy("day").agg(F.count("*").alias("diagnosed_subjects"), F.sum("rows").alias("rows"))
         result = counts.join(first, "day", "left").fillna(0, ["new_subjects"])
@@ -97,17 +92,14 @@ def index_counts_from_arrivals(
 
 def records_from_arrivals(spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Distinct condition records with their first and last recording time and number of copies."""
-    records = BatchedState(
-        spark,
-        f"{root}/records",
-        lambda rows: rows.groupBy(*RECORD).agg(
-            F.min("recorded").alias("first_recorded"), F.max("recorded").alias("last_recorded"), F.count("*").alias("copies")
-        ),
-        lambda partials: partials.groupBy(*RECORD).agg(
-            F.min("first_recorded").alias("first_recorded"), F.max("last_recorded").alias("last_recorded"), F.sum("copies").alias("copies")
-        ),
-    )
-    process_arrivals(spark, landing, root, records.apply, files_per_batch)
+    first, last, copies = F.min("first_recorded"), F.max("last_recorded"), F.sum("copies")
+    records = MergedTable(spark, f"{root}/records", RECORD, {"first_recorded": first, "last_recorded": last, "copies": copies})
+
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        recorded = F.col("recorded")
+        apply_once(records, rows.select(*RECORD, recorded.alias("first_recorded"), recorded.alias("last_recorded"), F.lit(1).alias("copies")), batch)
+
+    process_arrivals(spark, landing, root, on_batch, files_per_batch)
     return records.read()
 
 

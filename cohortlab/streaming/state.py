@@ -1,48 +1,91 @@
-"""State that grows batch by batch without being rewritten.
+"""A merged table on shared storage that grows by batches.
 
-Each batch of rows is reduced to a small partial table, and partial tables of
-several batches merge into the one of all their rows. A batch writes only its own
-partial table, to a folder named for its number: a batch replayed after a stop
-replaces that folder and counts once. Every ``FOLD``-th batch also writes the merge of
-all batches so far, so that reading the state takes at most ``FOLD`` tables and one merge.
+The table has one row for each key, in buckets by the key's hash. Every bucket has two
+places and is current in one of them. A batch is merged with the buckets that it touches,
+and the result replaces what lies in their other places. Then a small state file, which
+has two places as well, names the current places and the batches applied. A run that stops
+before that file is complete has changed nothing that is read, so the next run can do the batch again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlab.sources import files
 
-FOLD = 16
-
-
-class BatchedState:
-    """A merged table kept under ``root`` as partial tables of batches 0, 1, 2, ..."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        partial: Callable[[DataFrame], DataFrame],
-        merge: Callable[[DataFrame], DataFrame],
-    ):
-        self.spark, self.root, self.partial, self.merge = spark, root, partial, merge
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch; batches come in order, and the latest may be repeated."""
-        files.write_table(self.partial(rows), f"{self.root}/batch-{batch}")
-        if (batch + 1) % FOLD == 0:
-            files.write_table(self.read(batch), f"{self.root}/before-{batch + 1}")
-
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The merged table after ``batch`` (default: the latest one)."""
-        if batch is None:
-            names = files.list_names(self.spark, self.root)
-            batch = max(int(n.removeprefix("batch-")) for n in names if n.startswith("batch-"))
-        folded = batch - batch % FOLD
-        parts = [f"{self.root}/batch-{i}" for i in range(folded, batch + 1)]
-        if folded:
-            parts.append(f"{self.root}/before-{folded}")
-        return self.merge(self.spark.read.parquet(*parts))
+
+@dataclass
+class State:
+    """What a state file says: its number, each bucket's current place, the applied batches and the row schema."""
+
+    number: int = -1
+    places: list[int] = field(default_factory=list)
+    applied: list[str] = field(default_factory=list)
+    schema: str = ""
+
+
+class MergedTable:
+    """A table under ``root`` whose rows of one ``key`` are merged by ``merges``.
+
+    ``merges`` gives an aggregate for each other column, such as ``F.max("last")`` for
+    ``last``; merging may happen in any order and in steps. A new table gets ``buckets``
+    buckets, by default as many as the session has shuffle partitions, because one task
+    rewrites a bucket. Only one run at a time may write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], merges: dict[str, Column], buckets: int | None = None):
+        self.spark, self.root, self.key, self.merges = spark, root, key, merges
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def state(self) -> State:
+        """The newest complete state; an empty one for a new table."""
+        paths = [f"{self.root}/state-{i}" for i in (0, 1)]
+        complete = [p for p in paths if files.path_exists(self.spark, f"{p}/_SUCCESS")]
+        found = [State(**self.spark.read.parquet(p).first().asDict()) for p in complete]
+        return max(found, key=lambda s: s.number, default=State(places=[0] * self.buckets))
+
+    def combined(self, rows: DataFrame, *more: str) -> DataFrame:
+        """``rows`` merged to one for each key (and value of the columns ``more``)."""
+        keys = [*more, *self.key]
+        if not self.merges:
+            return rows.select(*keys).distinct()
+        return rows.groupBy(*keys).agg(*[how.alias(name) for name, how in self.merges.items()])
+
+    def apply(self, rows: DataFrame, applied: list[str]) -> None:
+        """Merge ``rows`` in and remember ``applied``, the names of all batches that the table then holds."""
+        state = self.state()
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(len(state.places))).cast("int")
+        rows = self.combined(rows).withColumn("bucket", bucket).persist()
+        schema = StructType([f for f in rows.schema.fields if f.name != "bucket"])
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        if touched:
+            merged = rows
+            if state.schema and files.path_exists(self.spark, f"{self.root}/rows"):
+                merged = self._current(state).where(F.col("bucket").isin(touched)).unionByName(rows)
+            other = F.lit(1) - F.get(F.lit(state.places), F.col("bucket"))
+            merged = self.combined(merged.repartition("bucket"), "bucket").withColumn("place", other)
+            writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("place", "bucket").parquet(f"{self.root}/rows")
+        rows.unpersist()
+        places = [1 - p if i in set(touched) else p for i, p in enumerate(state.places)]
+        new = State(state.number + 1, places, applied, schema.json())
+        types = "number long, places array<int>, applied array<string>, schema string"
+        row = self.spark.createDataFrame([(new.number, new.places, new.applied, new.schema)], types)
+        files.write_table(row.coalesce(1), f"{self.root}/state-{new.number % 2}")
+
+    def _current(self, state: State) -> DataFrame:
+        schema = StructType.fromJson(json.loads(state.schema)).add("place", "integer").add("bucket", "integer")
+        stored = self.spark.read.schema(schema).parquet(f"{self.root}/rows")
+        return stored.where(F.get(F.lit(state.places), F.col("bucket")) == F.col("place")).drop("place")
+
+    def read(self) -> DataFrame:
+        """The table after the last batch applied; valid until two more batches are applied."""
+        state = self.state()
+        if files.path_exists(self.spark, f"{self.root}/rows"):
+            return self._current(state).drop("bucket")
+        return self.spark.createDataFrame([], StructType.fromJson(json.loads(state.schema)))

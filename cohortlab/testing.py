@@ -14,6 +14,7 @@ TABLES = (
     "medications",
     "condition_codes",
     "condition_lines",
+    "condition_deliveries",
 )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans.study import CohortStudy
 from cohortlab.sources import tables
-from cohortlab.streaming import jobs, state
+from cohortlab.streaming import jobs
+from cohortlab.streaming.state import MergedTable
 from cohortlab.testing import diff_rows
 
 
@@ -51,21 +52,29 @@ def test_results_follow_a_growing_table(spark, conditions, scratch, query, batch
         assert not diff_rows(_rows(query(spark, scratch)), _rows(batch_form(rows)))
 
 
-def test_many_small_batches_fold_into_one_state(spark, conditions, scratch, monkeypatch):
-    monkeypatch.setattr(state, "FOLD", 2)
+def test_many_small_batches_leave_one_row_for_each_key(spark, conditions, scratch):
     landing = os.path.join(scratch, "landing")
     conditions.repartition(5).write.parquet(landing)
     got = jobs.records_from_arrivals(spark, landing, os.path.join(scratch, "records"), files_per_batch=1)
     assert not diff_rows(_rows(got), _rows(_records(conditions)))
+    assert got.select(*jobs.RECORD).distinct().count() == got.count()
     report = jobs.report_from_arrivals(spark, landing, os.path.join(scratch, "report"), files_per_batch=1)
     assert _rows(report) == _rows(_report(conditions))
-    assert os.path.exists(os.path.join(scratch, "records", "records", "before-4"))
 
 
-def test_a_repeated_batch_counts_once(spark, conditions, scratch):
-    sums = state.BatchedState(
-        spark, scratch, lambda rows: rows.agg(F.count("*").alias("n")), lambda partials: partials.agg(F.sum("n").alias("n"))
-    )
-    for batch in (0, 1, 1):
-        sums.apply(conditions, batch)
-    assert sums.read().first()["n"] == 2 * conditions.count()
+def sums(spark, folder):
+    return MergedTable(spark, folder, ["k"], {"n": F.sum("n")}, buckets=4)
+
+
+def test_a_stopped_batch_changes_nothing(spark, scratch, monkeypatch):
+    table, rows = sums(spark, scratch), spark.createDataFrame([(1, 10), (2, 5), (None, 1)], "k int, n long")
+    table.apply(rows, ["a"])
+    with monkeypatch.context() as stop:
+        stop.setattr("cohortlab.sources.files.write_table", lambda *_: 1 / 0)  # rows are written, the state is not
+        with pytest.raises(ZeroDivisionError):
+            table.apply(rows, ["a", "b"])
+    assert sums(spark, scratch).state().applied == ["a"]
+    assert not diff_rows(_rows(table.read()), _rows(rows))
+    table.apply(rows.where("k = 1"), ["a", "b"])
+    table.apply(rows.where("k = 1"), ["a", "b", "c"])
+    assert not diff_rows(_rows(table.read()), [(1, 30), (2, 5), (None, 1)])
