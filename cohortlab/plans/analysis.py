@@ -512,3 +512,40 @@ def outcome_tag_rollup(spark: SparkSession, folder: str) -> DataFrame:
         level.cast("int").alias("level"), F.count("*").alias("outcome_rows"), F.count_distinct("patient").alias("subjects")
     )
     return with_grand_total(counted, "level")
+
+
+# ---------------------------------------------------------------------------
+# How long outcomes last
+# ---------------------------------------------------------------------------
+
+
+def outcome_duration(spark: SparkSession, folder: str, end_date: str = EXTRACT_END_DATE) -> DataFrame:
+    """Share of each cohort's outcomes still unresolved after 28 and 84 days, by the Kaplan-Meier estimate.
+
+    Each member counts once per code, with its earliest onset and the latest end given for it. Outcomes without
+    an end by ``end_date`` are censored there. Members are counted by day first, so the window over a cohort's
+    code has one row for each day of follow-up.
+    """
+    study = study_of(spark, folder)
+    end = F.to_date(F.lit(end_date))
+    events = tables.read_table(spark, folder, "conditions", ["patient", "start", "stop", "code"])
+    members = study.members.where("index_date IS NOT NULL").select("patient", "cohort", "index_date")
+    started = events.where(is_history(events, study.spec) & (F.col("start") <= end) & (F.col("stop").isNull() | (F.col("stop") >= F.col("start"))))
+    lasting = F.when(F.col("stop") <= end, -F.datediff("stop", "start"))  # null, an open end, comes first
+    first = (
+        started.join(members, "patient")
+        .where("start >= index_date")
+        .groupBy("patient", "cohort", F.col("code").alias("symptom_code"))
+        .agg(F.min(F.struct("start", lasting.alias("minus_days"))).alias("first"))
+    )
+    days = F.coalesce(-F.col("first.minus_days"), F.datediff(end, "first.start"))
+    by_day = first.groupBy("cohort", "symptom_code", days.alias("day")).agg(
+        F.count("*").alias("leaving"), F.count("first.minus_days").alias("resolved")
+    )
+    later = Window.partitionBy("cohort", "symptom_code").orderBy(F.desc("day"))
+    left = 1 - F.col("resolved") / F.sum("leaving").over(later)
+    return by_day.withColumn("left", left).groupBy("cohort", "symptom_code").agg(
+        F.sum("leaving").alias("subjects"),
+        F.sum("resolved").alias("resolved"),
+        *[F.coalesce(F.product(F.when(F.col("day") <= d, F.col("left"))), F.lit(1.0)).alias(f"lasting_{d}") for d in (28, 84)],
+    )

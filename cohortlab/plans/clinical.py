@@ -421,24 +421,29 @@ def smoker_status_agreement(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def survival_curve(spark: SparkSession, folder: str, censor_date: str = EXTRACT_END_DATE) -> DataFrame:
-    """Kaplan-Meier survival after the index date per cohort, censored at the extract date.
+def survival_times(spark: SparkSession, folder: str, study: CohortStudy, censor_date: str = EXTRACT_END_DATE) -> DataFrame:
+    """Members with register columns, the ``day`` after the index date on which each leaves, and whether it ``dies`` then.
 
-    Member times are aggregated to one row per cohort and day before any
-    window runs, so the windows see at most the days of follow-up per cohort.
+    Members without an index date, and those who died before it, are left out. A death after ``censor_date`` isn't counted.
     """
-    study = study_of(spark, folder)
-    reg = _register(spark, folder).select("patient", "deathdate")
     end = F.to_date(F.lit(censor_date))
-    m = (
+    dies = F.col("deathdate").isNotNull() & (F.col("deathdate") <= end)
+    return (
         study.members.where(F.col("index_date").isNotNull())
-        .join(reg, on="patient", how="left")
+        .join(_register(spark, folder), on="patient", how="left")
         .where(F.col("deathdate").isNull() | (F.col("deathdate") >= F.col("index_date")))
+        .withColumns({"dies": dies, "day": F.datediff(F.when(dies, F.col("deathdate")).otherwise(end), F.col("index_date"))})
     )
-    dies = F.col("deathdate").isNotNull() & (F.col("deathdate") <= end)
-    t = F.when(dies, F.datediff("deathdate", "index_date")).otherwise(F.datediff(end, F.col("index_date")))
+
+
+def survival_curve(spark: SparkSession, folder: str, censor_date: str = EXTRACT_END_DATE) -> DataFrame:
+    """Kaplan-Meier survival after the index date per cohort, censored at the extract date.
+
+    Member times are aggregated to one row per cohort and day before any
+    window runs, so the windows see at most the days of follow-up per cohort.
+    """
     per_day = (
-        m.select("cohort", t.alias("day"), dies.alias("dies"))
+        survival_times(spark, folder, study_of(spark, folder), censor_date)
         .groupBy("cohort", "day")
         .agg(F.count(F.lit(1)).alias("leaving"), F.count_if("dies").alias("deaths"))
     )

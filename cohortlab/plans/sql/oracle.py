@@ -9,6 +9,11 @@ and 840544004, cohorts A pregnancy {47200007, 72892002, 79586000}, B asthma
 
 from __future__ import annotations
 
+from cohortlab.plans.matching import MATCHED_CONTROL_STUDY_SQL
+from cohortlab.plans.membership import COHORT_HISTORY_SQL
+from cohortlab.plans.trajectories import CONDITION_TRAJECTORIES_SQL
+from cohortlab.streaming.records import CONDITION_RECORD_SYNC_SQL, RECORD_RECONCILIATION_SQL
+
 # Per-subject profile, members, sizes and outcome rows of the study.
 STUDY_CTES = """
 prof_raw AS (
@@ -840,7 +845,35 @@ FROM (
 """
 )
 
+OUTCOME_DURATION = _study(
+    """
+SELECT cohort, code, COUNT(*), COUNT(*) FILTER (ends),
+       (SELECT COALESCE(PRODUCT(l), 1) FROM days d WHERE d.cohort = t.cohort AND d.code = t.code AND day <= 28),
+       (SELECT COALESCE(PRODUCT(l), 1) FROM days d WHERE d.cohort = t.cohort AND d.code = t.code AND day <= 84)
+FROM times t GROUP BY cohort, code
+""",
+    """
+rows AS (
+  SELECT m.cohort, m.patient, c.code, c.start, CASE WHEN c.stop <= DATE '2021-04-30' THEN c.stop END AS stop
+  FROM conditions c JOIN members m ON c.patient = m.patient
+  WHERE c.code NOT IN (840539006, 840544004) AND c.start >= m.index_date AND c.start <= DATE '2021-04-30' AND COALESCE(c.stop >= c.start, true)
+), once AS (
+  SELECT * FROM rows QUALIFY ROW_NUMBER() OVER (PARTITION BY patient, code ORDER BY start, stop DESC NULLS FIRST) = 1
+), times AS (SELECT cohort, code, stop IS NOT NULL AS ends, COALESCE(stop, DATE '2021-04-30') - start AS day FROM once
+), days AS (
+  SELECT cohort, code, day, 1 - COUNT(*) FILTER (ends) / (SELECT COUNT(*) FROM times u WHERE u.cohort = t.cohort AND u.code = t.code AND u.day >= t.day) AS l
+  FROM times t GROUP BY cohort, code, day
+)
+""",
+)
+
 ORACLES = {
+    "outcome_duration": OUTCOME_DURATION,
+    "cohort_history": COHORT_HISTORY_SQL,
+    "condition_trajectories": CONDITION_TRAJECTORIES_SQL,
+    "matched_control_study": MATCHED_CONTROL_STUDY_SQL,
+    "condition_record_sync": CONDITION_RECORD_SYNC_SQL,
+    "record_reconciliation": RECORD_RECONCILIATION_SQL,
     "cohort_report": COHORT_REPORT,
     "custom_cohort_report": COHORT_REPORT,
     "index_events": INDEX_EVENTS,

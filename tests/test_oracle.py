@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlab.plans import analysis, clinical, incidence, quality, study
+from cohortlab.plans import analysis, clinical, incidence, matching, membership, quality, study, trajectories
 from cohortlab.plans.sql.oracle import ORACLES
+from cohortlab.streaming import records
 from cohortlab.testing import diff_rows, duckdb_rows
 
 QUERIES = {
@@ -71,6 +72,12 @@ QUERIES = {
     "outcome_incidence_by_age_band": analysis.outcome_incidence_by_age_band,
     "medication_after_outcome": analysis.medication_after_outcome,
     "outcome_pairs": analysis.outcome_pairs,
+    "outcome_duration": analysis.outcome_duration,
+    "cohort_history": membership.cohort_history,
+    "condition_trajectories": trajectories.condition_trajectories,
+    "matched_control_study": matching.matched_control_study,
+    "condition_record_sync": records.condition_record_sync,
+    "record_reconciliation": records.record_reconciliation,
 }
 
 
