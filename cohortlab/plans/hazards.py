@@ -57,10 +57,18 @@ def hazard_coefficients(counts: DataFrame, terms: list[str], penalty: float = 1.
     days = sorted(deaths)
     number, totals = np.array([deaths[d][0] for d in days]), np.sum([deaths[d][1:] for d in days], axis=0)
 
+    products = [f"`{terms[i]}` * `{terms[j]}`" for i, j in pairs]
+    sums = ", ".join(f"SUM(weight * {x})" for x in ["1", *[f"`{t}`" for t in terms], *products])
+    row = ", ".join(f"CAST(`{t}` AS DOUBLE)" for t in terms)
+    # As an array, the coefficients stay out of the generated code, which is then compiled once for all steps.
+    risk_sets = f"""
+        SELECT day, {sums} FROM (
+          SELECT *, n * EXP(AGGREGATE(ZIP_WITH(ARRAY({row}), :beta, (x, b) -> x * b), 0D, (total, p) -> total + p)) AS weight FROM {{counts}}
+        ) GROUP BY day"""
+
     def evaluate(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        weight = F.col("n") * F.exp(sum((x * float(b) for x, b in zip(xs, beta)), F.lit(0.0)))
-        sums = [F.sum(weight), *[F.sum(weight * x) for x in xs], *[F.sum(weight * xs[i] * xs[j]) for i, j in pairs]]
-        by_day = np.array(sorted((tuple(r) for r in counts.groupBy("day").agg(*sums).collect()), reverse=True))  # one row for each day
+        by_day = counts.sparkSession.sql(risk_sets, args={"beta": F.lit(beta.tolist())}, counts=counts).collect()  # one row for each day
+        by_day = np.array(sorted(map(tuple, by_day), reverse=True), dtype=float)
         still = np.cumsum(by_day[:, 1:], axis=0)[np.searchsorted(-by_day[:, 0], [-d for d in days], side="right") - 1]
         all_, mean = still[:, 0], still[:, 1 : 1 + len(terms)] / still[:, :1]
         value = totals @ beta - number @ np.log(all_) - penalty / 2 * beta @ beta

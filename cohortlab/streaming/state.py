@@ -41,13 +41,17 @@ class MergedTable:
     def __init__(self, spark: SparkSession, root: str, key: list[str], merges: dict[str, Column], buckets: int | None = None):
         self.spark, self.root, self.key, self.merges = spark, root, key, merges
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.known: State | None = None
 
     def state(self) -> State:
         """The newest complete state; an empty one for a new table."""
+        if self.known:
+            return self.known
         paths = [f"{self.root}/state-{i}" for i in (0, 1)]
         complete = [p for p in paths if files.path_exists(self.spark, f"{p}/_SUCCESS")]
         found = [State(**self.spark.read.parquet(p).first().asDict()) for p in complete]
-        return max(found, key=lambda s: s.number, default=State(places=[0] * self.buckets))
+        self.known = max(found, key=lambda s: s.number, default=State(places=[0] * self.buckets))
+        return self.known
 
     def combined(self, rows: DataFrame, *more: str) -> DataFrame:
         """``rows`` merged to one for each key (and value of the columns ``more``)."""
@@ -77,6 +81,7 @@ class MergedTable:
         types = "number long, places array<int>, applied array<string>, schema string"
         row = self.spark.createDataFrame([(new.number, new.places, new.applied, new.schema)], types)
         files.write_table(row.coalesce(1), f"{self.root}/state-{new.number % 2}")
+        self.known = new
 
     def _current(self, state: State) -> DataFrame:
         schema = StructType.fromJson(json.loads(state.schema)).add("place", "integer").add("bucket", "integer")

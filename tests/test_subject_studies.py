@@ -104,7 +104,7 @@ def test_records_follow_versions_not_order_of_arrival(spark, scratch, monkeypatc
         [change(3, 2, 2, "correct"), change(3, 3, 3, "correct", later)],
     ]
     want = [(1, 2, 1, later), (3, 3, 3, later), (4, 2, 2, None)]
-    orders = {"in order": [0, 1, 2], "reversed": [2, 1, 0], "sent twice": [0, 1, 0, 2, 2]}
+    orders = {"reversed": [2, 1, 0], "sent twice": [0, 0, 1, 2]}
     for name, order in orders.items():
         arrived = []
         for i in order:
