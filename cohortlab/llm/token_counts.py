@@ -7,7 +7,8 @@ it, and each prefix costs one token more than that shorter one. One pass over a
 counts the tokens of all its prefixes, and how much of it fits a budget can be read off
 without encoding anything again.
 
-No token spans the start of a word, so words are counted apart and remembered.
+No token spans the start of a word, so words are counted apart and remembered. New words are
+counted in alphabetical order: each goes on from the prefix that it shares with the one before.
 """
 
 from __future__ import annotations
@@ -17,17 +18,21 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.rows import once_per_worker
+from cohortlab.llm.words import slices, utf8
 
 MODEL = "piece_bpe_32k.model"
 LIMIT = 4096
-KNOWN_WORDS = 500_000  # remembered by a worker process; others are counted anew
+KNOWN_WORDS = 500_000  # remembered by a worker process before it starts anew
 SPACE = "▁"
+ENDING = 3  # characters by which tokens are looked up from their end
+SHORT = tuple(range(ENDING - 1, 0, -1))
 
 
 class PrefixCounts(dict):
@@ -40,7 +45,11 @@ class PrefixCounts(dict):
         p = SentencePieceProcessor(model_proto=model)
         plain = [i for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i))]
         self.scores = {p.id_to_piece(i): p.get_score(i) for i in plain}
-        self.longest = max(map(len, self.scores))
+        lengths: dict[str, set[int]] = {}
+        for piece in self.scores:
+            lengths.setdefault(piece[-ENDING:], {*range(1, ENDING)}).add(len(piece))
+        # Of tokens with the same last characters, the lengths, longest first; shorter ones can always occur.
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.fitting: dict[tuple[str, str], bool] = {}
         apart = "" if any("\n" in piece for piece in self.scores) else "\n"
         self.words = re.compile(f"{apart or '(?!)'}|{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+").findall
@@ -60,34 +69,42 @@ class PrefixCounts(dict):
         self.fitting[last, token] = fits = self.merged(last + token) == ([last, token] if last else [token])
         return fits
 
-    def count(self, word: str) -> list[int]:
-        scores, fitting = self.scores, self.fitting
-        counts, last = [0], [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = word[start:end]
+    def count(self, word: str, counts: list[int], last: list[str]) -> None:
+        """Go on from the prefix that ``counts`` and ``last``, the last token of each prefix, cover."""
+        scores, fitting, lengths = self.scores, self.fitting, self.lengths
+        for end in range(len(counts), len(word) + 1):
+            for length in lengths.get(word[max(0, end - ENDING) : end], SHORT):
+                start = end - length
+                token = word[start:end] if start >= 0 else None
                 known = token in scores
-                if known or start == end - 1:
+                if known or length == 1:
                     fits = fitting.get((last[start], token))
                     if fits or fits is None and self.fits(last[start], token):
                         counts.append(counts[start] + (1 if known else len(token.encode())))
                         last.append(token)
                         break
-        return counts
-
-    def __missing__(self, word: str) -> list[int] | bytes:
-        counts = self.count(word)
-        if counts[-1] < 256 and len(counts) < 100 and len(self) < KNOWN_WORDS:
-            self[word] = counts = bytes(counts)
-        return counts
-
-    def text(self, text: str, limit: int) -> tuple[int, int]:
-        """Tokens of a whole text, and the characters of its longest prefix of at most ``limit`` tokens."""
-        if not text:
-            return 0, 0
+
+    def learn(self, words: set[str]) -> None:
+        """Count new words in order, each from the prefix that it shares with the one before."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        before, counts, last = "", [0], [""]
+        for word in sorted(words.difference(self)):
+            same = len(commonprefix((before, word)))
+            del counts[same + 1 :], last[same + 1 :]
+            self.count(word, counts, last)
+            before = word
+            self[word] = bytes(counts) if counts[-1] < 256 else tuple(counts)
+
+    def texts(self, texts: list[str], limit: int) -> list[tuple[int, int]]:
+        """For each text its tokens, and the characters of its longest prefix of at most ``limit`` tokens."""
         if len(self.fitting) > KNOWN_WORDS:
             self.fitting.clear()
-        words = self.words(SPACE + text.replace(" ", SPACE))
+        words = [self.words(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        self.learn(set().union(*words))
+        return [self.total(text, w, limit) for text, w in zip(texts, words)]
+
+    def total(self, text: str, words: list[str], limit: int) -> tuple[int, int]:
         counts = [self[word] for word in words]
         total = sum([c[-1] for c in counts])
         if total <= limit:
@@ -102,7 +119,9 @@ def counter(model: bytes, limit: int) -> Callable[[Iterator[pa.RecordBatch]], It
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = once_per_worker(f"prefixes {zlib.crc32(model)}", lambda: PrefixCounts(model))
         for batch in batches:
-            found = [counts.text(text.as_py() or "", limit) for text in batch.column(1)]
+            _, ends = utf8(batch.column(1))
+            parts = [batch.column(1).slice(i, j - i).to_pylist() for i, j in slices(ends)]  # of about a megabyte
+            found = [x for part in parts for x in counts.texts([text or "" for text in part], limit)]
             numbers = [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *numbers], names=["id", "n_bytes", "n_tokens", "fit_chars"])
 

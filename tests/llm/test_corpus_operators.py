@@ -132,7 +132,7 @@ def test_prefix_counts_equal_the_library_on_odd_texts():
     draw = np.random.default_rng(1)
     for _ in range(500):
         text = "".join(draw.choice(parts, draw.integers(0, 12)))
-        n, fit = counts.text(text, 3)
+        n, fit = counts.texts([text], 3)[0]
         assert n == len(library.encode(text))
         assert fit == max(i for i in range(len(text) + 1) if len(library.encode(text[:i])) <= 3)
 
