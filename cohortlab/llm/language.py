@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.llm.rows import hold, release
+from cohortlab.llm.rows import free_worker, hold, release
 
 UNKNOWN = "und"
 SAMPLES, SAMPLE_CHARS = 256, 256
@@ -53,6 +53,7 @@ def classifier(samples: dict[str, bytes], key: str) -> Callable[[Iterator[pa.Rec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
+        free_worker()
         form = zstandard.ZstdCompressionParameters.from_level(LEVEL, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False)
         compress = {}
         for lang, sample in samples.items():

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from cohortlab.llm.rows import free_worker
 from cohortlab.llm.words import LOWER, Texts, mix, slices, utf8
 
 MINIMA = 128
@@ -80,6 +81,7 @@ def sketcher(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     """Rows (id, text) to (id, sequence, n_shingles, keys, sketch)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             data, ends = utf8(batch.column(1))
             for first, last in slices(ends):

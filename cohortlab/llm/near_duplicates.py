@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import minhash_sketch as minhash
 from cohortlab.llm.components import components
+from cohortlab.llm.rows import free_worker
 from cohortlab.llm.words import Texts, utf8
 from cohortlab.session import ensure_checkpoint_dir
 
 SKETCHES_PER_BLOCK = 4096
-SHINGLES_PER_BLOCK = 2_000_000
+SHINGLES_PER_BLOCK = 1_000_000
+SHINGLES_AT_ONCE = 250_000
 LINK = "a long, b long"
 
 
@@ -125,6 +127,7 @@ def link_sketches(least: float) -> Callable[[pa.Table], pa.Table]:
 
 def link_texts(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
+        free_worker()
         ids, sets = table.column("id").to_numpy(), []
         for chunk in table.column("text").chunks:
             data, ends = utf8(chunk)
@@ -137,12 +140,13 @@ def link_texts(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
             small, large = np.minimum(sizes[i], sizes[rest]), np.maximum(sizes[i], sizes[rest])
             linked = np.zeros(len(rest), dtype=bool)
             fits = np.flatnonzero(100 * small >= percent * large)
-            if len(fits):
-                joined = np.concatenate([sets[j] for j in rest[fits]])
-                at = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
-                cuts = np.concatenate([[0], np.cumsum(sizes[rest[fits]])[:-1]])
-                both = np.add.reduceat((sets[i][at] == joined).astype(np.int64), cuts)
-                linked[fits] = 100 * both >= percent * (sizes[i] + sizes[rest[fits]] - both)
+            for some in np.array_split(fits, 1 + sizes[rest[fits]].sum() // SHINGLES_AT_ONCE):
+                if len(some):
+                    joined = np.concatenate([sets[j] for j in rest[some]])
+                    at = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
+                    cuts = np.concatenate([[0], np.cumsum(sizes[rest[some]])[:-1]])
+                    both = np.add.reduceat((sets[i][at] == joined).astype(np.int64), cuts)
+                    linked[some] = 100 * both >= percent * (sizes[i] + sizes[rest[some]] - both)
             return linked
 
         return as_links(ids, reach(len(ids), near))

@@ -33,8 +33,17 @@ def small_table(spark: SparkSession, rows: list[dict[str, Any]], fields: str) ->
 
 
 def once_per_worker(name: str, make: Callable[[], Any]) -> Any:
-    """What ``make`` returned when a task first asked for ``name`` in this Python worker process."""
+    """What ``make`` returned when a task first asked for ``name`` in this Python worker process.
+
+    A worker keeps one such value at a time, because Spark goes on using it for other operators' tasks.
+    """
     kept = sys.modules.setdefault("_cohortlab_kept", SimpleNamespace(values={}))
     if name not in kept.values:
+        kept.values.clear()
         kept.values[name] = make()
     return kept.values[name]
+
+
+def free_worker() -> None:
+    """Drop what earlier tasks of other operators left in this Python worker process."""
+    once_per_worker("nothing", lambda: None)
