@@ -80,7 +80,8 @@ def languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     """One row (id, lang_pred, score, accepted) for each document.
 
     The languages and their dictionaries come from up to 256 documents each, of those for
-    which ``learn`` holds and ``lang_col`` is known. ``score`` is how much smaller the best
+    which ``learn`` holds and ``lang_col`` is known. A dictionary has to stay small, so it takes
+    256 characters from the middle of each; predictions are made on whole texts. ``score`` is how much smaller the best
     language makes the text than the next one does; below 0.2 % it is too close to be
     accepted. A text without letters is ``und`` and not accepted, and so is every text
     where no language could be learned. Repeated rows are predicted each.
