@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.rows import join_groups, settled
 from cohortlab.session import ensure_checkpoint_dir
 
 
@@ -14,21 +15,22 @@ def components(links: DataFrame) -> DataFrame:
     Every round links each node's larger neighbours, then its smaller ones, to
     the smallest node among them, until the links are stars around the smallest
     ids. The number of rounds grows with the logarithm of the longest chain. Each
-    aggregate has a map-side step, so a node with very many links is no burden.
+    aggregate has a map-side step, and each join cuts the links of a node that has very
+    many into parts.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = settled(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-        links = small.where("a <> b").distinct().checkpoint()
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        before, n = state, state[0]
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("n"))
+        large = join_groups(both.where("b > a"), least, "a", "b", 2 * n).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+        small = join_groups(large, least, "a", "b", n).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        links = settled(small.where("a <> b").distinct())
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)

@@ -2,7 +2,7 @@
 
 Equal texts are combined three times: within each task, then within salts of their
 digest, then across salts. A text that a third of all rows share reaches a task only
-once per salt. Every step groups by the text itself beside its digest, so two texts
+once per salt, and its rows are spread over many tasks when they learn their group. Every step groups by the text itself beside its digest, so two texts
 with one digest would stay apart.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.rows import join_groups
 from cohortlab.session import ensure_checkpoint_dir
 
 SALTS = 16
@@ -35,8 +36,9 @@ def exact_duplicates(docs: DataFrame, text: str | Column = "text", id_col: str =
         .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.count("*").alias("n_texts"))
         .checkpoint()
     )
-    if groups.where("n_texts > 1").isEmpty():  # each digest stands for one text
-        marked = rows.drop("content").join(groups, "digest")
+    total, most = groups.agg(F.sum("group_size"), F.max("n_texts")).first()
+    if (most or 0) <= 1:  # each digest stands for one text
+        marked = join_groups(rows.drop("content"), groups.withColumn("n", F.col("group_size")), "digest", "id", total or 0)
     else:
         marked = rows.join(texts, ["digest", "content"])
     return marked.select(

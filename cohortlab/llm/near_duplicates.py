@@ -9,8 +9,9 @@ themselves are confirmed on full shingle sets.
 
 No step lists all pairs of a group. A group is searched from one document at a
 time, each compared only with those not reached yet, and yields no more links
-than it has members. Groups too large for one task are cut into blocks, and
-every two blocks are searched together.
+than it has members. Groups too large for one task are cut into blocks with some
+members in common, which connect what is alike in different blocks. Only
+documents that still stand apart then meet the other blocks.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import minhash_sketch as minhash
 from cohortlab.llm.components import components
-from cohortlab.llm.rows import free_worker
+from cohortlab.llm.rows import free_worker, join_groups
 from cohortlab.llm.words import Texts, utf8
 from cohortlab.session import ensure_checkpoint_dir
 
 SKETCHES_PER_BLOCK = 4096
-SHINGLES_PER_BLOCK = 1_000_000
+CHARACTERS_PER_BLOCK = 6_000_000
+BRIDGES = 16  # one in so many members of a block is in all blocks of its group
 SHINGLES_AT_ONCE = 250_000
 LINK = "a long, b long"
 
@@ -49,13 +51,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sketched = texts.mapInArrow(
         minhash.sketcher(words), "id long, sequence binary, n_shingles long, keys array<long>, sketch binary"
     ).checkpoint()
-    classes = sketched.where("n_shingles > 0").groupBy("sequence").agg(F.min("id").alias("first_id"))
-    marked = sketched.select("id", "sequence", "n_shingles").join(classes, "sequence", "left").select("id", "n_shingles", "first_id")
+    first_id = F.min(F.when(F.col("n_shingles") > 0, F.col("id")))
+    classes = sketched.groupBy("sequence").agg(first_id.alias("first_id"), F.count("*").alias("n")).checkpoint()
     chosen = sketched.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     groups = components(neighbours(chosen, percent / 100))
     found = components(confirmed_links(texts, groups, words, percent)).withColumnsRenamed({"id": "first_id"})
+    total = classes.agg(F.sum("n")).first()[0] or 0
+    marked = join_groups(sketched.select("id", "sequence", "n_shingles"), classes.join(found, "first_id", "left"), "sequence", "id", total)
     component = F.coalesce("component", "first_id", "id")
-    return marked.join(found, "first_id", "left").select(
+    return marked.select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
@@ -71,26 +75,63 @@ def neighbours(sketches: DataFrame, similarity: float) -> DataFrame:
     chance = 1 / (1 << minhash.BITS)
     least = similarity - 5 * math.sqrt(similarity * (1 - similarity) / minhash.MINIMA) / (1 - chance)
     keyed = sketches.select(F.explode("keys").alias("key"), "id")
-    buckets = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
-    shared = buckets.where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key"))  # of bands with the same members, one
-    members = keyed.join(shared, "key").join(sketches.select("id", "sketch"), "id")
-    return in_blocks(members, "key", F.ceil(F.col("n") / SKETCHES_PER_BLOCK)).applyInArrow(link_sketches(least), LINK).distinct()
+    members = F.sum(F.xxhash64("id").cast("decimal(38,0)"))
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("n"), members.alias("members")).where("n > 1").checkpoint()
+    first = buckets.groupBy("n", "members").agg(F.min("key").alias("key"))  # of bands with the same members, one
+    searched = buckets.join(first.select("key", F.lit(True).alias("first")), "key", "left").select("key", "n", "first")
+    total, most = buckets.agg(F.sum("n"), F.max("n")).first()
+    found = join_groups(keyed, searched, "key", "id", total or 0).where("first").select("key", "id", F.lit(1).alias("size"), F.col("n").alias("whole"))
+    return linked(found.join(sketches.select("id", "sketch"), "id"), "key", "sketch", SKETCHES_PER_BLOCK, most or 0, link_sketches(least))
 
 
 def confirmed_links(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect documents of a group as far as their full shingle sets are similar."""
-    members = texts.join(groups, "id").dropDuplicates(["id"])
-    sizes = groups.join(texts.select("id", F.length("text").alias("size")), "id").groupBy("component").agg(F.sum("size").alias("size"))
-    blocks = F.ceil(F.col("size") / (6 * SHINGLES_PER_BLOCK))
-    return in_blocks(members.join(sizes, "component"), "component", blocks).applyInArrow(link_texts(words, percent), LINK)
-
-
-def in_blocks(members: DataFrame, key: str, blocks):
-    """``members`` grouped so that every two of a key's ``blocks`` meet in one group."""
-    own = F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), blocks))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(1), blocks) - 1))
-    met = members.withColumn("own", own).withColumn("other", other)
-    return met.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).groupBy(key, "low", "high")
+    sized = groups.join(texts.select("id", F.length("text").alias("size")), "id").dropDuplicates(["id"]).checkpoint()
+    wholes = sized.groupBy("component").agg(F.sum("size").alias("whole"), F.count("*").alias("n")).checkpoint()
+    total, most = wholes.agg(F.sum("n"), F.max("whole")).first()
+    members = join_groups(sized, wholes, "component", "id", total or 0).withColumnRenamed("component", "key").drop("n")
+    met = texts.join(members, "id").dropDuplicates(["id"])
+    return linked(met, "key", "text", CHARACTERS_PER_BLOCK, most or 0, link_texts(words, percent))
+
+
+def linked(members: DataFrame, key: str, data: str, size: int, most: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links (a, b) that connect the ``members`` of each group as far as ``search`` links their ``data``.
+
+    A member has its ``size`` and that of its ``whole`` group, which is ``most`` at most.
+    Groups above ``size`` are cut into blocks. Each is searched together with the
+    group's bridges; then members outside the group's largest component are compared
+    with all others, block by block.
+    """
+    at_random, blocks = F.xxhash64("id"), F.greatest(F.lit(1), F.ceil(F.col("whole") / size))
+    bridge = (blocks > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), blocks * BRIDGES) == 0)
+    block = F.explode(F.when(bridge, numbers(blocks)).otherwise(F.array(F.pmod(at_random, blocks))))
+    links = members.select(key, "id", data, block.alias("block")).groupBy(key, "block").applyInArrow(search, LINK).distinct()
+    if most <= size:
+        return links
+    links = links.checkpoint()
+    found = components(links).withColumnRenamed("component", "found")
+    large = members.where(F.col("whole") > size).join(found, "id", "left").withColumn("found", F.coalesce("found", "id"))
+    parts = large.groupBy(key, "found").agg(F.sum("size").alias("part_size"), F.count("*").alias("n"))
+    main = F.max(F.struct("part_size", "found")).alias("main")
+    open_ = parts.groupBy(key).agg(main, F.sum("part_size").alias("all_size"), F.sum("n").alias("n")).where("all_size > main.part_size").checkpoint()
+    total = open_.agg(F.sum("n")).first()[0]
+    if not total:
+        return links
+    apart, n_apart, n_main = F.col("found") != F.col("main.found"), F.col("n_apart"), F.col("n_main")
+    met = (
+        join_groups(large, open_, key, "id", total)
+        .withColumn("n_apart", F.ceil((F.col("all_size") - F.col("main.part_size")) / size))
+        .withColumn("n_main", F.ceil(F.col("main.part_size") / size))
+        .withColumn("own", F.when(apart, F.pmod(at_random, n_apart)).otherwise(n_apart + F.pmod(at_random, n_main)))
+        .withColumn("other", F.explode(F.when(apart, numbers(n_apart + n_main)).otherwise(numbers(n_apart))))
+        .select(key, "id", data, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    return links.union(met.groupBy(key, "low", "high").applyInArrow(search, LINK)).distinct()
+
+
+def numbers(n: Column) -> Column:
+    """The array 0 to ``n`` - 1."""
+    return F.sequence(F.lit(0).cast("long"), n - 1)
 
 
 def reach(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:

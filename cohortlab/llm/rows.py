@@ -8,9 +8,12 @@ from collections.abc import Callable
 from types import SimpleNamespace
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARTS = 10_000
+
 
 def hold(df: DataFrame, **more: Column) -> DataFrame:
     """All columns of ``df`` packed into one named ``row``, beside the columns given.
@@ -32,6 +35,34 @@ def small_table(spark: SparkSession, rows: list[dict[str, Any]], fields: str) ->
     return spark.range(1).select(F.inline(values))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str, total: int) -> DataFrame:
+    """``rows`` joined by ``key`` with ``groups``: one row for each key, with how many of the ``total`` rows have it in ``n``.
+
+    A key that more than a 10,000th of the rows share is cut into parts by a hash of
+    ``spread``, so no task gets all of its rows. There are fewer than 10,000 such keys,
+    and they are broadcast.
+    """
+    sized = groups.withColumn("parts", F.ceil(F.col("n") * (PARTS / max(1, total))))
+    frequent = sized.where("parts > 1").select(key, "parts")
+    part = F.coalesce(F.pmod(F.xxhash64(spread), "parts"), F.lit(0))
+    parted = rows.join(F.broadcast(frequent), key, "left").withColumn("part", part).drop("parts")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(1), "parts") - 1))
+    return parted.join(sized.withColumn("part", every).drop("parts"), [key, "part"]).drop("part")
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` as a checkpoint that later joins know the true size of.
+
+    Spark estimates a join's size as a product and keeps that estimate through a plain
+    checkpoint, so after some rounds of a loop it is a number of a million digits.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    kept.count()
+    done = kept.checkpoint()
+    kept.unpersist()
+    return done
+
+
 def once_per_worker(name: str, make: Callable[[], Any]) -> Any:
     """What ``make`` returned when a task first asked for ``name`` in this Python worker process.
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlab.llm import chat, language, mixing, packing, quality, sharding, token_counts, toxicity
+from cohortlab.llm import near_duplicates as near
 from cohortlab.llm.components import components
 from cohortlab.llm.exact_duplicates import exact_duplicates
 from cohortlab.llm.near_duplicates import near_duplicates
+from cohortlab.llm.rows import join_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -163,8 +165,8 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert found.join(known, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
-def test_near_duplicates_equal_brute_force(spark, data_dir):
-    rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
+def brute_force_groups(rows):
+    """The smallest id that each document reaches over links of 85 % of three-word shingles."""
     sets = {}
     for doc_id, text in rows:
         words = text.lower().split()
@@ -174,8 +176,32 @@ def test_near_duplicates_equal_brute_force(spark, data_dir):
         if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def test_near_duplicates_equal_brute_force(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
     found = near_duplicates(spark.createDataFrame(rows), words=3, percent=85)
-    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == group
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == brute_force_groups(rows)
+
+
+def test_near_duplicates_in_groups_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "SKETCHES_PER_BLOCK", 16)
+    monkeypatch.setattr(near, "CHARACTERS_PER_BLOCK", 8_000)
+    # Made up for the test: copies with one word changed, and a row of texts in which each differs a little from the one before.
+    words = prose(1, 100).split()
+    rows = [(i, " ".join([*words[: i % 100], f"new{i}", *words[i % 100 + 1 :]])) for i in range(200)]
+    rows += [(1000 + i, " ".join([*[f"w{j}" for j in range(4 * i)], *words[4 * i :]])) for i in range(20)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == brute_force_groups(rows)
+
+
+def test_joins_cut_frequent_keys_into_parts(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("k"))
+    groups = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    joined = join_groups(rows, groups, "k", "id", 3000)
+    assert joined.where("least = k").count() == joined.count() == 3000
+    assert joined.columns == ["k", "id", "n", "least"]
 
 
 def test_near_duplicates_of_odd_rows(docs, empty):
