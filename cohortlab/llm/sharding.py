@@ -80,6 +80,8 @@ def grid_cells(df: DataFrame, columns: list[str], bits: int) -> list[Column]:
             common = len(os.path.commonprefix([least or "", most or ""]).encode())
             part = F.hex(F.substring(number.cast("binary"), common + 1, 7))
             number = F.conv(F.rpad(part, 14, "0"), 16, 10)
+        elif dict(df.dtypes)[c] == "date":
+            number = F.unix_date(number)
         numbers.append(number.cast("double"))
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = df.agg(*[F.percentile_approx(n, shares, 10_000) for n in numbers]).first()
