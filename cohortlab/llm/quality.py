@@ -119,14 +119,35 @@ def found_before(doc: np.ndarray, hashes: np.ndarray, both: bool = False) -> np.
     return found
 
 
-def rank_rules(texts: Sequence[str], rules: Sequence[Rule]) -> list[Rule]:
-    """``rules`` by rejections per second over sample ``texts``, most first."""
-    worth = {}
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sum(map(rule.rejects, texts))
-        worth[rule.name] = rejected / max(1e-9, time.perf_counter() - began)
-    return sorted(rules, key=lambda rule: -worth[rule.name])
+def base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
+    """Which of the measured texts are too short or repeat too much to enter the cascade."""
+    return (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
+
+
+def trials(rules: Sequence[Rule]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to rows (rule, rejected, seconds): every rule tried on all whole texts that enter the cascade."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rejected, seconds = np.zeros(len(rules), dtype=np.int64), np.zeros(len(rules))
+        for batch in batches:
+            for text in batch.column(0):
+                data, ends = utf8(pa.array([text.as_py()], pa.large_string()))
+                if not base_failed(measure(Texts(data[: ends[1]], ends)))[0]:
+                    for i, rule in enumerate(rules):
+                        began = time.perf_counter()
+                        rejected[i] += rule.rejects(text.as_py())
+                        seconds[i] += time.perf_counter() - began
+        columns = [pa.array([rule.name for rule in rules], pa.string()), pa.array(rejected), pa.array(seconds)]
+        yield pa.RecordBatch.from_arrays(columns, names=["rule", "rejected", "seconds"])
+
+    return run
+
+
+def rank_rules(texts: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """``rules`` by rejections per second over the one column of sample ``texts``, most first."""
+    tried = texts.mapInArrow(trials(rules), "rule string, rejected long, seconds double").groupBy("rule")
+    worth = {r["rule"]: r["n"] / max(1e-9, r["s"]) for r in tried.agg(F.sum("rejected").alias("n"), F.sum("seconds").alias("s")).collect()}
+    return sorted(rules, key=lambda rule: -worth.get(rule.name, 0.0))
 
 
 def cascade(rules: Sequence[Rule]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -137,8 +158,7 @@ def cascade(rules: Sequence[Rule]) -> Callable[[Iterator[pa.RecordBatch]], Itera
             data, ends = utf8(batch.column(1))
             for first, last in slices(ends):
                 found = measure(Texts(data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]))
-                n = found["n_words"]
-                failed = (n < 50) | (100 * found["n_repeat_words"] > 50 * n)
+                failed = base_failed(found)
                 texts = batch.column(1).slice(first, last - first)
                 kept = [not bad and not any(r.rejects(text.as_py()) for r in rules) for bad, text in zip(failed, texts)]
                 columns = [pa.array(found[name].astype(np.int64)) for name in MEASURES]
@@ -159,13 +179,14 @@ def quality(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_i
     ``base_failed``: fewer than 50 words, or more than half of them repeated.
 
     A null text is empty, so it fails. Repeated rows are judged each. The sample that
-    orders the rules has up to 500 documents, chosen by a hash of their id.
+    orders the rules has up to 500 whole documents, chosen by a hash of their id; it
+    affects the cost only, never a verdict.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = texts.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
-    sample = texts.where("text is not null").join(F.broadcast(chosen), "id").select(F.substring("text", 1, 10_000)).collect()
+    sample = texts.where("text is not null").join(F.broadcast(chosen), "id").dropDuplicates(["id"]).select("text")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {', '.join(f'{m} long' for m in MEASURES)}, base_failed boolean, kept boolean"
-    return texts.mapInArrow(cascade(rank_rules([r[0] for r in sample], rules)), schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(cascade(rank_rules(sample, rules)), schema).withColumnRenamed("id", id_col)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

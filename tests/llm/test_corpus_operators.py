@@ -74,6 +74,12 @@ def test_shards_are_even_and_gapless_and_replace_clashing_columns(docs, empty):
     assert sharding.hilbert_shards(empty).count() == 0
 
 
+def test_shards_follow_dates(docs):
+    dated = docs.withColumn("day", F.date_add(F.lit("2024-01-01").cast("date"), F.col("doc_id").cast("int")))
+    rows = sharding.hilbert_shards(dated, columns=("day",), shards=3).orderBy("shard", "slot").collect()
+    assert [r["day"] for r in rows] == sorted(r["day"] for r in rows)
+
+
 def test_targets_share_all_words_by_weight_up_to_three_times_a_source():
     assert mixing.source_targets([100, 100, 100]) == [187.5, 75.0, 37.5]
     assert mixing.source_targets([10, 100, 100]) == [30.0, 120.0, 60.0]
@@ -251,7 +257,11 @@ def test_quality_measures_and_rule_order(spark, docs, empty):
     row = quality.quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert [row[m] for m in quality.MEASURES] == [12, 23, 1, 1, 6]
     rules = [quality.Rule("never", lambda t: False), quality.Rule("always", lambda t: True)]
-    assert [r.name for r in quality.rank_rules(["x"] * 50, rules)] == ["always", "never"]
+    varied = " ".join(f"w{i}" for i in range(60))
+    assert [r.name for r in quality.rank_rules(spark.createDataFrame([(varied,)] * 50, "text string"), rules)] == ["always", "never"]
+    late = quality.Rule("late", lambda t: t.endswith("#"))  # only seen in whole texts that pass the base rules
+    long = " ".join(f"w{i}" for i in range(5000)) + " #"
+    assert [r.name for r in quality.rank_rules(spark.createDataFrame([(long,), ("x " * 60,)], "text string"), [rules[0], late])] == ["late", "never"]
     found = by_id(quality.quality(docs))
     assert found[1]["kept"] and not found[3]["kept"] and found[6]["base_failed"]
     assert quality.quality(empty).count() == 0
