@@ -19,18 +19,27 @@ def components(links: DataFrame) -> DataFrame:
     many into parts.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = settled(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        links, (n, unfinished) = settled(links, star_state)
+        if not unfinished:
             break
-        before, n = state, state[0]
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = both_ways(links)
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("n"))
         large = join_groups(both.where("b > a"), least, "a", "b", 2 * n).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
         small = join_groups(large, least, "a", "b", n).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-        links = settled(small.where("a <> b").distinct())
+        links = small.where("a <> b").distinct()
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link from either end."""
+    return links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+
+
+def star_state(links: DataFrame) -> DataFrame:
+    """The number of links, and of nodes with a smaller neighbour and others besides; stars have none of these."""
+    nodes = both_ways(links).groupBy("a").agg(F.count_if(F.col("b") < F.col("a")).alias("smaller"), F.count("*").alias("n"))
+    return nodes.agg(F.sum("smaller"), F.count_if((F.col("smaller") > 0) & (F.col("n") > 1)))

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 PARTS = 10_000
@@ -50,17 +50,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str, total
     return parted.join(sized.withColumn("part", every).drop("parts"), [key, "part"]).drop("part")
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` as a checkpoint that later joins know the true size of.
+def settled(df: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Row]:
+    """``df`` as a checkpoint that later joins know the true size of, and the first row of its ``summary``, which must read all of it.
 
     Spark estimates a join's size as a product and keeps that estimate through a plain
     checkpoint, so after some rounds of a loop it is a number of a million digits.
     """
     kept = df.persist(StorageLevel.DISK_ONLY)
-    kept.count()
+    found = summary(kept).first()
     done = kept.checkpoint()
     kept.unpersist()
-    return done
+    return done, found
 
 
 def once_per_worker(name: str, make: Callable[[], Any]) -> Any:
