@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from cohortlab.plans.matching import MATCHED_CONTROL_STUDY_SQL
 from cohortlab.plans.membership import COHORT_HISTORY_SQL
+from cohortlab.plans.repair import CONDITION_REPAIR_SQL
 from cohortlab.plans.trajectories import CONDITION_TRAJECTORIES_SQL
 from cohortlab.streaming.records import CONDITION_RECORD_SYNC_SQL, RECORD_RECONCILIATION_SQL
 
@@ -867,6 +868,25 @@ rows AS (
 """,
 )
 
+CARE_TRANSITIONS = _study(
+    """
+SELECT cohort, from_setting, to_setting, COUNT(*) AS moves, COUNT(DISTINCT patient) AS members
+FROM (
+  SELECT patient, cohort, COALESCE(LAG(setting) OVER route, 'diagnosis') AS from_setting, setting AS to_setting FROM visits
+  WINDOW route AS (PARTITION BY patient ORDER BY start, stop NULLS LAST, id)
+  UNION ALL
+  SELECT m.patient, m.cohort, COALESCE((SELECT LAST(setting ORDER BY start, stop NULLS LAST, id) FROM visits v WHERE v.patient = m.patient), 'diagnosis'),
+         CASE WHEN r.deathdate BETWEEN m.index_date AND m.index_date + 30 THEN 'died' ELSE 'end' END
+  FROM members m LEFT JOIN reg r ON r.patient = m.patient WHERE m.index_date IS NOT NULL
+) GROUP BY ALL
+""",
+    REGISTER_CTES.strip()
+    + """, visits AS (
+  SELECT e.id, e.patient, m.cohort, e.start, e.stop, LOWER(TRIM(e.encounterclass)) AS setting
+  FROM encounters e JOIN members m ON e.patient = m.patient AND e.start::DATE BETWEEN m.index_date AND m.index_date + 30
+)""",
+)
+
 ORACLES = {
     "outcome_duration": OUTCOME_DURATION,
     "cohort_history": COHORT_HISTORY_SQL,
@@ -936,4 +956,6 @@ ORACLES = {
     "outcome_incidence_by_age_band": OUTCOME_INCIDENCE_BY_AGE_BAND,
     "medication_after_outcome": MEDICATION_AFTER_OUTCOME,
     "outcome_pairs": OUTCOME_PAIRS,
+    "care_transitions": CARE_TRANSITIONS,
+    "condition_repair": CONDITION_REPAIR_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlab.plans import analysis, clinical, incidence, matching, membership, quality, study, trajectories
+from cohortlab.plans import analysis, clinical, incidence, matching, membership, quality, repair, study, trajectories, transitions
 from cohortlab.plans.sql.oracle import ORACLES
 from cohortlab.streaming import records
 from cohortlab.testing import diff_rows, duckdb_rows
@@ -74,6 +74,8 @@ QUERIES = {
     "outcome_pairs": analysis.outcome_pairs,
     "outcome_duration": analysis.outcome_duration,
     "cohort_history": membership.cohort_history,
+    "care_transitions": transitions.care_transitions,
+    "condition_repair": repair.condition_repair,
     "condition_trajectories": trajectories.condition_trajectories,
     "matched_control_study": matching.matched_control_study,
     "condition_record_sync": records.condition_record_sync,

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.plans import charts, hazards, release, study
+from cohortlab.functions.stats import chi2_upper_tail
+from cohortlab.plans import adjusted_risk, charts, hazards, release, repair, study, transitions
 from cohortlab.sources import tables
 from cohortlab.streaming import records
 from cohortlab.testing import diff_rows
@@ -128,3 +129,54 @@ def test_records_follow_versions_not_order_of_arrival(spark, scratch, monkeypatc
     got = records.sync_records(table, f"{scratch}/stopped", batches_per_merge=1)
     assert done == [["1:4"]] and not diff_rows([tuple(r) for r in got.select("record_id", "version", "batch_id", "start").collect()], want)
     assert records.sync_records(table.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_adjusted_risks_equal_sums_over_strata(spark):
+    draw = np.random.default_rng(3)
+    members = [(f"p{i}", "DDDAB"[draw.integers(5)], "FM"[draw.integers(2)]) for i in range(300)] + [("q", "A", "X")]  # no one to compare "q" with
+    cases = [(p, code) for p, c, _ in members for code in (1, 2, 3) if draw.random() < code / 10 + 0.3 * (c == "A")] + [("p0", 4)]
+    got = adjusted_risk.stratified_risks(
+        spark.createDataFrame(members, "patient string, cohort string, g string"), spark.createDataFrame(set(cases), "patient string, symptom_code long"), ["g"], "D", ["A", "B", "C"]
+    ).collect()
+    want = {}
+    for cohort in "AB":
+        for code in (1, 2, 3, 4):
+            a_all = expected = above = below = variance = seen = 0
+            for g in "FM":
+                n1, n0 = (sum(c == x and h == g for _, c, h in members) for x in (cohort, "D"))
+                a, c = (sum((p, code) in cases for p, y, h in members if y == x and h == g) for x in (cohort, "D"))
+                m, n = a + c, n1 + n0
+                a_all, seen, expected, above, below = a_all + a, seen + m, expected + n1 * m / n, above + a * n0 / n, below + c * n1 / n
+                variance += n1 * n0 * m * (n - m) / (n * n * (n - 1))
+            p = chi2_upper_tail((a_all - expected) ** 2 / variance, 1) if expected >= 5 else None
+            if seen:
+                want[cohort, code] = (a_all, expected, above / below if below else None, p)
+    ps = [w[3] for w in want.values() if w[3] is not None]
+    q = lambda own: None if own is None else min(p * len(ps) / sum(x <= p for x in ps) for p in ps if p >= own)
+    assert len(ps) > 3 and not diff_rows(map(tuple, got), [(*k, *w, q(w[3])) for k, w in want.items()])
+
+
+def test_adjusted_risks_leave_out_the_codes_of_the_cohorts(spark, data_dir):
+    rows = adjusted_risk.adjusted_outcome_risk(spark, f"{data_dir}/sf0.01").collect()
+    assert {r["cohort"] for r in rows} == {"A", "B", "C"} and not {r["symptom_code"] for r in rows} & {47200007, 195967001, 449868002}
+    assert all(r["p_value"] <= r["q_value"] <= 1 for r in rows if r["p_value"] is not None)
+
+
+def test_routes_enter_and_leave_every_setting(spark, data_dir):
+    rows = transitions.care_transitions(spark, f"{data_dir}/sf0.01").collect()
+    entered, left = ({}, {})
+    for r in rows:
+        entered[r["cohort"], r["to_setting"]] = entered.get((r["cohort"], r["to_setting"]), 0) + r["moves"]
+        left[r["cohort"], r["from_setting"]] = left.get((r["cohort"], r["from_setting"]), 0) + r["moves"]
+    for cohort, setting in entered.keys() - {(c, s) for c in "ABCD" for s in ("died", "end")}:
+        assert entered[cohort, setting] == left[cohort, setting]
+    for c in "ABCD":
+        assert left[c, "diagnosis"] == entered.get((c, "died"), 0) + entered[c, "end"]
+
+
+def test_a_second_repair_changes_nothing_and_a_study_reads_the_result(spark, data_dir, scratch):
+    once = repair.condition_repair(spark, f"{data_dir}/odd", scratch)
+    assert not once.where("size(repaired) > 0").isEmpty()
+    visits, vocabulary = (tables.read_table(spark, f"{data_dir}/odd", name, cols) for name, cols in (("encounters", ["id", "patient", "start"]), ("condition_codes", ["code", "description"])))
+    assert repair.repair(once.drop("repaired"), visits, vocabulary).where("size(repaired) > 0").isEmpty()
+    assert study.CohortStudy(tables.read_table(spark, scratch, "conditions", ["patient", "start", "code", "description"])).members.count() > 0
