@@ -12,12 +12,12 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.rows import once_per_worker, small_table
@@ -138,10 +138,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, end_id:
     return texts.mapInArrow(piece_maker(vocabulary, size, end_id), schema)
 
 
-def packed(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
+def packed(pieces: DataFrame, size: int = SEQUENCE, order: Sequence[str | Column] = ("id", "piece")) -> DataFrame:
     """``pieces`` (id, piece, length, ...) with ``sequence_id`` and ``offset``, in nearly as few sequences as there can be.
 
-    Equal pieces, such as those of repeated rows, get places of their own.
+    Equal pieces, such as those of repeated rows, get places of their own. Pieces of one
+    length take their places in the given ``order``.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
     pieces = pieces.checkpoint()
@@ -150,7 +151,7 @@ def packed(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         pieces.sparkSession, [run._asdict() for run in plan_packing(lengths, size)], ", ".join(f"{c} long" for c in Run._fields)
     )
     plan = runs.groupBy("length").agg(F.sort_array(F.collect_list(F.struct(*Run._fields[1:]))).alias("runs"))
-    ranked = global_row_number(pieces, ["length"], [F.col("id"), F.col("piece")], "rank", max_groups=size, number_type="long")
+    ranked = global_row_number(pieces, ["length"], [F.col(c) if isinstance(c, str) else c for c in order], "rank", max_groups=size, number_type="long")
     ranked = ranked.withColumn("rank", F.col("rank") - 1).join(plan, "length")
     run = F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("rank")), -1)
     in_run = F.col("rank") - F.col("run.first")
@@ -184,9 +185,10 @@ def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, piece, start, length, sequence_id, offset, ids): ``docs`` as token ids, placed in sequences of 2,048.
 
-    ``sequences`` joins them. Places are found without the ids, which are moved only once.
+    ``sequences`` joins them. Places are found without the ids, which are moved only once. Pieces
+    of one length are placed at random, so copies of a document seldom share a sequence.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     pieces = token_pieces(docs, read_vocabulary()).withColumn("key", F.monotonically_increasing_id()).checkpoint()
-    placed = packed(pieces.select("key", "id", "piece", "start", "length"))
+    placed = packed(pieces.select("key", "id", "piece", "start", "length"), order=[F.xxhash64("key"), "key"])
     return pieces.select("key", "ids").join(placed, "key").select(F.col("id").alias("doc_id"), "piece", "start", "length", "sequence_id", "offset", "ids")

@@ -3,12 +3,13 @@
 A text becomes a string of symbols, mostly one for each word: insult, threat, target, negation,
 report or other, with clause ends between them. Transducers then rewrite it one after
 another: an insult that is negated or reported turns into a milder symbol, one that
-stands with a person addressed into a graver one. A threat needs a target in its clause,
-before or after it, as languages differ in their word order. What counts in the end are the
+stands with a person addressed into a graver one. A threat needs a target in its clause.
+Targets and reports may stand before or after the word they bear on, as languages and
+sentences differ in their word order. What counts in the end are the
 clauses that each kind of symbol is found in, not single words.
 
 Which words and word beginnings insult, and what each kind of clause weighs, is learned
-from labelled documents. The closed classes are given below.
+from labelled documents. The closed classes are given below; a caller can replace them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE = 4000
@@ -54,14 +55,15 @@ def clean(word: str) -> str:
 class Grammar:
     """Finds the kinds of clauses in a text; ``insults`` has the weight of each insulting term."""
 
-    def __init__(self, insults: dict[str, float]):
+    def __init__(self, insults: dict[str, float], closed_classes: dict[str, str] = CLOSED_CLASSES):
         self.insults = insults
-        self.closed = {w: SYMBOLS[c] for c, words in CLOSED_CLASSES.items() for w in words.split()}
+        self.closed = {w: SYMBOLS[c] for c, words in closed_classes.items() for w in words.split()}
         self.known: dict[str, str] = {}
         self.transducers: list[tuple[re.Pattern, Callable[[re.Match], str]]] = [
-            (re.compile(r"r[^.]*[Ii][^.]*"), lambda m: re.sub("[Ii]", "q", m[0])),
+            (re.compile(r"(?<![^.])[^.r]*r[^.]*"), lambda m: re.sub("[Ii]", "q", m[0])),  # clauses with a report
             (re.compile(r"n[^.]{0,2}[Ii]"), lambda m: m[0][:-1] + "x"),
             (re.compile(r"y[^.]{0,4}[Ii]"), lambda m: m[0][:-1] + ("A" if m[0][-1] == "I" else "a")),
+            (re.compile(r"[Ii](?=[^.]{0,4}y)"), lambda m: "A" if m[0] == "I" else "a"),
             (re.compile(r"(?<![^.])[^.yt]*t[^.y]*(?![^.])"), lambda m: m[0].replace("t", OTHER)),  # clauses without a target
         ]
 
@@ -121,11 +123,11 @@ def insult_weights(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, f
     return {r["term"]: r["weight"] for r in found.where((F.col("toxic") >= least) & (F.col("weight") >= LEAST_WEIGHT)).collect()}
 
 
-def featured(insults: dict[str, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def featured(insults: dict[str, float], closed_classes: dict[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (key, text) to (key, features)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grammar = Grammar(insults)
+        grammar = Grammar(insults, closed_classes)
         for batch in batches:
             found = [grammar.features(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], names=["key", "features"])
@@ -133,26 +135,36 @@ def featured(insults: dict[str, float]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+def toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    learn: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    closed_classes: dict[str, str] = CLOSED_CLASSES,
+) -> DataFrame:
     """One row (id, score, predicted) for each document; ``score`` from 0 to 1 estimates the chance of label 1.
 
     ``labels`` has the id and the label, 0 or 1, of some documents. Up to 4,000 of each
     label for which ``learn`` holds are learned from, chosen by a hash of their id;
     rows without label or text are not. With one label only, every score is its share, 0
-    or 1; with none, 0. A null text is scored like an empty one.
+    or 1; with none, 0. A null text is scored like an empty one. Repeated rows are each
+    scored, but an id is learned from once, by the first of its texts in code point order.
+    ``closed_classes`` has the words for threats, targets, negations and reports.
     """
     known = labels.where(learn & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
-    chance = F.xxhash64("id")
-    ranked = known.withColumn("rank", F.row_number().over(Window.partitionBy("toxic").orderBy(chance, "id"))).where(F.col("rank") <= SAMPLE)
+    chosen = [known.where(F.col("toxic") == v).distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE) for v in (0, 1)]
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(ranked), "id").select("toxic", "text").persist()  # 2 x SAMPLE rows at most
+    met = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id")  # 2 x SAMPLE ids at most
+    sample = met.groupBy("id", "toxic").agg(F.min("text").alias("text")).select("toxic", "text").persist()
     all_ = dict(known.groupBy("toxic").count().collect())
     n = dict(sample.groupBy("toxic").count().collect())
     insults = insult_weights(sample, n[1], n[0]) if len(n) == 2 else {}
     score = F.lit(float(n.get(1, 0) > 0))
-    rows = docs.select(id_col, text_col).mapInArrow(featured(insults), f"key {docs.schema[id_col].dataType.simpleString()}, features array<double>")
+    rows = docs.select(id_col, text_col).mapInArrow(featured(insults, closed_classes), f"key {docs.schema[id_col].dataType.simpleString()}, features array<double>")
     if len(n) == 2:
-        learned = sample.mapInArrow(featured(insults), "key int, features array<double>").collect()
+        learned = sample.mapInArrow(featured(insults, closed_classes), "key int, features array<double>").collect()
         y = np.array([r["key"] for r in learned])
         shares = np.where(y == 1, all_[1] / n[1], all_[0] / n[0]) * len(y) / (all_[0] + all_[1])
         weights = fit(np.array([r["features"] for r in learned]), y, shares)

@@ -131,6 +131,14 @@ def test_packed_sequences_hold_the_token_ids_of_every_document(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_copies_of_a_document_lie_in_different_sequences(spark):
+    words = prose(1, 400).split()  # in any order these make texts of one length
+    rows = [(i, " ".join(np.random.default_rng(i).permutation(words))) for i in range(40) for _ in range(3)]
+    placed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    whole = placed.groupBy("sequence_id").agg(F.count("*").alias("n"), F.count_distinct("doc_id").alias("docs")).agg(F.sum("n"), F.sum("docs")).first()
+    assert whole[0] >= 120 and whole[1] > 0.85 * whole[0]
+
+
 def test_prefix_counts_equal_the_library_on_odd_texts():
     from sentencepiece import SentencePieceProcessor
 
@@ -252,6 +260,34 @@ def test_threats_count_in_every_word_order(threat):
     assert learned["I"] > 0 and learned["t"] == 0
 
 
+# Made up for the test: "blorg" stands for an insult.
+@pytest.mark.parametrize("text, kind", [("he said blorg", "q"), ('"blorg", he said', "q"), ("you blorg", "A"), ("blorg that you are", "A"), ("a blorg", "I"), ("he said so. a blorg", "I")])
+def test_targets_and_reports_count_on_either_side(text, kind):
+    found = dict(zip(toxicity.KINDS, toxicity.Grammar({"blorg": 9.0}).features(text)))
+    assert [k for k, n in found.items() if n] == [kind]
+
+
+def test_a_caller_can_name_the_closed_classes():
+    grammar = toxicity.Grammar({"blorg": 9.0}, {"target": "tha thou", "report": "quoth"})
+    assert dict(zip(toxicity.KINDS, grammar.features("thou blorg. you blorg. blorg quoth the raven")))["A"] > 0
+    assert grammar.closed == {"tha": "y", "thou": "y", "quoth": "r"}
+
+
+def test_an_id_on_many_rows_is_learned_from_once(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit", lambda x, y, shares, fit=toxicity.fit: fitted.append(len(y)) or fit(x, y, shares))
+    rows = [(i % 40, prose(i, 20), int(i % 40 < 20)) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.toxicity(labelled, labelled, F.lit(True)).count() == 400 and fitted == [40]
+
+
+def test_toxicity_of_held_out_documents(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    found = toxicity.document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    right = {r["toxic"]: r["share"] for r in found.groupBy("toxic").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")).alias("share")).collect()}
+    assert right[1] > 0.8 and right[0] > 0.98
+
+
 def test_quality_measures_and_rule_order(spark, docs, empty):
     text = "a b c x a b c\nline one\n\nline one\n#é"
     row = quality.quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
