@@ -41,7 +41,9 @@ def process_arrivals(
 def apply_once(table: MergedTable, rows: DataFrame, batch: int) -> None:
     """Merge a micro-batch into ``table`` unless it was merged before a stop."""
     if str(batch) not in table.state().applied:
-        table.apply(rows, [str(batch)])
+        new = table.combined(rows).persist()
+        table.apply(new, [str(batch)])
+        new.unpersist()
 
 
 def report_from_arrivals(

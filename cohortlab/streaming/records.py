@@ -7,6 +7,8 @@ decides, so changes may arrive in any order and more than once.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,15 @@ CONTENT = ["start", "stop", "patient", "encounter", "code", "description"]
 BATCHES_PER_MERGE = 8
 
 
+def by_version(changes: DataFrame) -> DataFrame:
+    """Rows (record_id, latest), one for each change; the greatest ``latest`` of a record decides."""
+    withdrawn = F.coalesce(text.lower_trim(F.col("change")) == "withdraw", F.lit(False)).alias("withdrawn")
+    return changes.select("record_id", F.struct("version", "batch_id", withdrawn, *CONTENT).alias("latest"))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Rows (record_id, latest): the change with the highest version of each record, withdrawals included."""
-    withdrawn = F.coalesce(text.lower_trim(F.col("change")) == "withdraw", F.lit(False)).alias("withdrawn")
-    return changes.groupBy("record_id").agg(F.max(F.struct("version", "batch_id", withdrawn, *CONTENT)).alias("latest"))
+    return by_version(changes).groupBy("record_id").agg(F.max("latest").alias("latest"))
 
 
 def in_force(latest: DataFrame) -> DataFrame:
@@ -32,25 +39,42 @@ def in_force(latest: DataFrame) -> DataFrame:
     return latest.where("NOT latest.withdrawn").select("record_id", "latest.version", "latest.batch_id", *[f"latest.{c}" for c in CONTENT])
 
 
+def merge_steps(rows: list[int], held: int, least: int) -> list[range]:
+    """Split a backlog of batches with these numbers of ``rows`` into steps for a table that holds ``held`` rows.
+
+    A merge rewrites the table, so every step but the first at least doubles it: all steps together
+    write at most about twice the final table, however many batches wait. A step has ``least``
+    batches or more, except that the first may have fewer.
+    """
+    before = list(accumulate(rows, initial=held))
+    steps, end = [], len(rows)
+    while end:
+        start = min(bisect_right(before, before[end] / 2) - 1, end - least)
+        steps.append(range(max(start, 0), end))
+        end = steps[-1].start
+    return steps[::-1]
+
+
 def sync_records(deliveries: DataFrame, root: str, batches_per_merge: int = BATCHES_PER_MERGE) -> DataFrame:
     """Merge the batches in ``deliveries`` that the table under ``root`` lacks; returns the records in force.
 
-    A backlog is merged ``batches_per_merge`` batches at a time, the lowest batch id first, and a
-    run after a stop resumes with the first one not yet stored. A batch counts as applied
-    with its number of rows: if more of it arrive later, it is merged again, which changes nothing for
-    rows seen before. Withdrawn records stay in the table so that older versions can't bring them back.
+    A backlog is merged in steps of at least ``batches_per_merge`` batches that grow with the table, the
+    lowest batch id first, and a run after a stop resumes with the first batch not yet stored. A batch
+    counts as applied with its number of rows: if more of it arrive later, it is merged again, which changes
+    nothing for rows seen before. Withdrawn records stay in the table so that older versions can't bring them back.
     """
     table = MergedTable(deliveries.sparkSession, root, ["record_id"], {"latest": F.max("latest")})
     state = table.state()
     applied = set(state.applied)
-    sent = [(r["batch_id"], f"{r['batch_id']}:{r['count']}") for r in deliveries.groupBy("batch_id").count().orderBy("batch_id").collect()]
-    waiting = [batch for batch in sent if batch[1] not in applied]
+    sent = deliveries.groupBy("batch_id").count().orderBy("batch_id").collect()
+    waiting = [r for r in sent if f"{r['batch_id']}:{r['count']}" not in applied]
     if state.number < 0 and not waiting:
-        table.apply(latest_changes(deliveries), [])
-    for i in range(0, len(waiting), batches_per_merge):
-        group = waiting[i : i + batches_per_merge]
-        applied |= {name for _, name in group}
-        table.apply(latest_changes(deliveries.where(F.col("batch_id").isin([b for b, _ in group]))), sorted(applied))
+        table.apply(by_version(deliveries), [])
+    held = sum(int(name.split(":")[1]) for name in applied)
+    for step in merge_steps([r["count"] for r in waiting], held, batches_per_merge):
+        group = [waiting[i] for i in step]
+        applied |= {f"{r['batch_id']}:{r['count']}" for r in group}
+        table.apply(by_version(deliveries.where(F.col("batch_id").isin([r["batch_id"] for r in group]))), sorted(applied))
     return in_force(table.read())
 
 

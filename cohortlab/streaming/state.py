@@ -61,11 +61,15 @@ class MergedTable:
         return rows.groupBy(*keys).agg(*[how.alias(name) for name, how in self.merges.items()])
 
     def apply(self, rows: DataFrame, applied: list[str]) -> None:
-        """Merge ``rows`` in and remember ``applied``, the names of all batches that the table then holds."""
+        """Merge ``rows`` in and remember ``applied``, the names of all batches that the table then holds.
+
+        ``rows`` are read twice, first only their keys, and move between tasks once. If they are costly
+        to compute or have many rows for a key, pass them ``combined`` and persisted.
+        """
         state = self.state()
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(len(state.places))).cast("int")
-        rows = self.combined(rows).withColumn("bucket", bucket).persist()
-        schema = StructType([f for f in rows.schema.fields if f.name != "bucket"])
+        schema = self.combined(rows).schema
+        rows = rows.select(*schema.names).withColumn("bucket", bucket)
         touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
         if touched:
             merged = rows
@@ -73,9 +77,8 @@ class MergedTable:
                 merged = self._current(state).where(F.col("bucket").isin(touched)).unionByName(rows)
             other = F.lit(1) - F.get(F.lit(state.places), F.col("bucket"))
             merged = self.combined(merged.repartition("bucket"), "bucket").withColumn("place", other)
-            writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
             writer.partitionBy("place", "bucket").parquet(f"{self.root}/rows")
-        rows.unpersist()
         places = [1 - p if i in set(touched) else p for i, p in enumerate(state.places)]
         new = State(state.number + 1, places, applied, schema.json())
         types = "number long, places array<int>, applied array<string>, schema string"

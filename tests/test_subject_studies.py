@@ -131,6 +131,32 @@ def test_records_follow_versions_not_order_of_arrival(spark, scratch, monkeypatc
     assert records.sync_records(table.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_a_backlog_of_many_batches_writes_about_twice_the_table(spark, scratch, monkeypatch):
+    columns = "batch_id long, record_id long, version long, change string, start date, stop date, patient string, encounter string, code long, description string"
+    sent = [(batch, 2 * batch + i, 1, "new", None, None, "p", None, 7, "v1") for batch in range(16) for i in (0, 1)]
+    apply, held = records.MergedTable.apply, []
+
+    def count_rows(self, rows, applied):
+        apply(self, rows, applied)
+        held.append(self.read().count())
+
+    monkeypatch.setattr(records.MergedTable, "apply", count_rows)
+    got = records.sync_records(spark.createDataFrame(sent, columns), scratch, batches_per_merge=1)
+    assert {r["record_id"] for r in got.collect()} == set(range(32)) and held[0] < 32 and sum(held) <= 2 * 32
+    held.clear()
+    more = [(16, 32, 1, "new", None, None, "p", None, 7, "v1"), (17, 0, 2, "withdraw", *[None] * 6)]
+    got = records.sync_records(spark.createDataFrame(sent + more, columns), scratch, batches_per_merge=1)
+    assert {r["record_id"] for r in got.collect()} == set(range(1, 33)) and held == [33]  # one rewrite for a few late batches
+
+
+@pytest.mark.parametrize("rows, held, least", [([8, 1, 1, 5, 3, 2, 1], 0, 1), ([5] * 100, 0, 8), ([1, 100, 1], 7, 1), ([0, 0], 0, 1), ([], 3, 8)])
+def test_merge_steps_cover_a_backlog_in_order(rows, held, least):
+    steps = records.merge_steps(rows, held, least)
+    assert [i for step in steps for i in step] == list(range(len(rows))) and all(len(step) >= least for step in steps[1:])
+    sizes = [held + sum(rows[: step.stop]) for step in steps]
+    assert all(after >= 2 * before for before, after in zip(sizes, sizes[1:]))
+
+
 def test_adjusted_risks_equal_sums_over_strata(spark):
     draw = np.random.default_rng(3)
     members = [(f"p{i}", "DDDAB"[draw.integers(5)], "FM"[draw.integers(2)]) for i in range(300)] + [("q", "A", "X")]  # no one to compare "q" with
